@@ -69,11 +69,13 @@ def upsert(
 ) -> DataFrame:
     """Merge ``updates`` into the keyed table at ``path``.
 
-    ``combine`` receives the union of the table's rows for the touched keys
+    ``combine`` receives the union of the stored rows of every touched bucket
     (column ``_incoming`` false) and the updates (``_incoming`` true), both with
     a boolean ``_deleted`` column, and must return one row per key with the
-    table's columns and ``_deleted``. Only buckets holding an update are read
-    and rewritten. Returns a reader of the live rows.
+    table's columns and ``_deleted``; a key with only a stored row must come
+    back unchanged. Only buckets holding an update are read and rewritten.
+    The set of touched buckets is at most ``buckets`` rows, so it is always
+    broadcast. Returns a reader of the live rows.
     """
     spark = updates.sparkSession
     if DELETED not in updates.columns:
@@ -82,9 +84,10 @@ def upsert(
     if table_exists(spark, path):
         existing = spark.read.parquet(path)
         touched = incoming.select(bucket_of(keys, buckets).alias(BUCKET)).distinct()
+        # Every stored row of a touched bucket goes through ``combine``: the
+        # bucket is rewritten whole, so untouched keys must be carried over.
         existing = (
-            existing.join(touched, BUCKET, "left_semi")
-            .join(incoming.select(*keys).distinct(), list(keys), "left_semi")
+            existing.join(F.broadcast(touched), BUCKET, "left_semi")
             .drop(BUCKET)
             .withColumn("_incoming", F.lit(False))
         )
