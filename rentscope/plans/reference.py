@@ -7,7 +7,13 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FRAGMENTS = {"long_term_rows": "_long_term_rows", "short_term_rows": "_short_term_rows"}
+_FRAGMENTS = {
+    "long_term_rows": "_long_term_rows",
+    "short_term_rows": "_short_term_rows",
+    "compared": "_compared",
+    "reply_cache": "_reply_cache",
+    "payloads": "_payloads",
+}
 
 
 def _read(name: str) -> str:
