@@ -42,7 +42,7 @@ def read_json_records(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def read_csv_text(spark: SparkSession, path: str, columns=schemas.STAY_LISTING_COLUMNS) -> DataFrame:
     """A CSV export with a header, every column read as text. Quoted fields may
-    hold commas and line breaks."""
+    hold commas and line breaks; padding inside values is kept."""
     from pyspark.sql import types as T
 
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
@@ -51,5 +51,7 @@ def read_csv_text(spark: SparkSession, path: str, columns=schemas.STAY_LISTING_C
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
