@@ -1,6 +1,8 @@
 """Approximate statistics that stay cheap and bounded in memory at scale:
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles, both merged
-map-side before any shuffle."""
+HyperLogLog distinct counts (Apache DataSketches, a compact binary sketch per
+task) and Greenwald-Khanna quantiles, both merged map-side before any
+shuffle. HLL sketches can also be stored and merged later with
+``hll_union_agg``, so daily sketches add up to any period."""
 
 from __future__ import annotations
 
@@ -12,14 +14,16 @@ from pyspark.sql import functions as F
 from rentscope.functions.ids import first_element
 from rentscope.plans import inputs
 
-# Relative standard deviation of the distinct-count sketches (1%).
-DISTINCT_RSD = 0.01
+# log2 of the distinct-count sketch size: 2^14 buckets, about 0.8% relative
+# standard error.
+HLL_LG_K = 14
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def _estimates(table: str, df: DataFrame, columns: dict[str, F.Column]) -> DataFrame:
-    agg = df.agg(*[F.approx_count_distinct(c, DISTINCT_RSD).alias(f"_{i}") for i, c in enumerate(columns.values())])
+    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)).alias(f"_{i}")
+                   for i, c in enumerate(columns.values())])
     rows = F.explode(F.array(*[
         F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"),
                  F.col(f"_{i}").cast("double").alias("approx_distinct"))
@@ -32,8 +36,9 @@ def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct adverts, postcodes, listings and coordinate points."""
     adverts = inputs.adverts(spark, source_dir)
     listings = inputs.listings(spark, source_dir)
+    # The pair as one text value (JSON keeps distinct pairs distinct).
     point = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
-                   F.struct("latitude", "longitude"))
+                   F.to_json(F.struct("latitude", "longitude")))
     return reduce(DataFrame.unionByName, [
         _estimates("room_adverts", adverts, {"_id": first_element("_id"), "postalCode": F.col("postalCode")}),
         _estimates("stay_listings", listings, {

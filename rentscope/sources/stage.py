@@ -5,8 +5,10 @@ it, so later steps start from the written files instead of recomputing the
 plan that produced them.
 
 ``upsert`` merges rows into a keyed table without a table format: rows are
-hash-bucketed on the key, and only the buckets an update touches are
-rewritten, through dynamic partition overwrite. Deleted keys stay as
+hash-bucketed on the key, and only the buckets an update touches are read
+and rewritten, through dynamic partition overwrite. With a table format
+such as Delta Lake or Iceberg on the classpath, ``MERGE INTO`` does the same
+job; this form needs nothing beyond Parquet. Deleted keys stay as
 tombstones (``_deleted``) so that a bucket that becomes empty is still
 replaced; ``read_keyed`` hides them.
 """
@@ -108,9 +110,11 @@ def upsert(
         both = existing.unionByName(incoming.select(*existing.columns))
     else:
         both = incoming
-    merged = combine(both).withColumn(BUCKET, bucket_of(keys, buckets))
-    # Materialise before overwriting the buckets the plan reads from.
-    merged = merged.checkpoint(eager=True)
+    # One task writes each bucket, so a bucket is one file per upsert.
+    merged = combine(both).withColumn(BUCKET, bucket_of(keys, buckets)).repartition(buckets, BUCKET)
+    # Dynamic partition overwrite writes the new buckets to a staging folder
+    # and swaps them in only when the whole job commits, so the stored
+    # buckets this plan reads stay intact while any task (or retry) runs.
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
