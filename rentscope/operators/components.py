@@ -15,16 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
+from rentscope.sources.stage import materialise
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint computed once: persist first so writing the
-    checkpoint does not recompute the plan, then drop the cached copy."""
-    cached = df.persist()
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved
+MAX_ROUNDS = 64
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -32,9 +25,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     component. ``edges`` may contain self-loops for isolated nodes."""
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    both = _materialise(both)
+    both = materialise(both)
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
-    labels = _materialise(labels.select(F.col("u").alias("node"), "label"))
+    labels = materialise(labels.select(F.col("u").alias("node"), "label"))
 
     for _ in range(MAX_ROUNDS):
         neighbour = both.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u").agg(
@@ -46,7 +39,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         jumped = step.alias("a").join(
             step.select(F.col("node").alias("l2"), F.col("label").alias("ll")), F.col("a.label") == F.col("l2"), "left"
         ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = _materialise(jumped)
+        jumped = materialise(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -33,6 +33,18 @@ def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.parquet(path)
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a reliable checkpoint (in the session's shared
+    checkpoint folder) and return a frame reading it. Persisting first keeps
+    the checkpoint write from recomputing the plan; the cached copy is
+    dropped afterwards. Use it where a plan would otherwise be recomputed
+    several times or its lineage grows with each iteration."""
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
+
+
 def append_stage(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
