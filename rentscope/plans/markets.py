@@ -75,6 +75,23 @@ def compare_markets_normalised_keys(spark: SparkSession, source_dir: str) -> Dat
                     average_income(lt, KEY, LONG_AVG), average_income(st, "zipcode", SHORT_AVG))
 
 
+def compare_markets_distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The comparison with exact copies counted once: an advert row repeated
+    verbatim and listing rows sharing an id (copies of one listing) each
+    contribute a single income, so duplicated exports do not weight the
+    averages."""
+    from rentscope.operators import geocode
+    from rentscope.operators.income import with_long_term_income, with_short_term_income
+
+    adverts = inputs.adverts(spark, source_dir).dropDuplicates()
+    lt = with_long_term_income(cleaning.clean_long_term(adverts))
+    listings = inputs.listings(spark, source_dir).dropDuplicates(["id"])
+    repaired = geocode.repair_zipcodes(listings, inputs.centres(spark, source_dir))
+    st = with_short_term_income(cleaning.clean_short_term(repaired))
+    return _compare(spark, source_dir, "market_comparison_distinct_rows",
+                    average_income(lt, KEY, LONG_AVG), average_income(st, "zipcode", SHORT_AVG))
+
+
 def top_long_term_postcodes(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The k shared postcodes with the highest long-term average."""
     return markets.top_postcodes(compare_markets(spark, source_dir), LONG_AVG, k)

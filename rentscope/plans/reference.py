@@ -31,7 +31,10 @@ def reference_sql(name: str) -> str:
         marker = "{" + key + "}"
         if marker in body:
             body = body.replace(marker, _strip_comments(_read(fragment)).strip())
-    return body
+    # Listing rows read by the shared steps: the table itself, or the
+    # copy-free view a query defines first.
+    source = "stay_once" if "stay_once AS" in body else "stay_listings"
+    return body.replace("{listing_source}", source)
 
 
 def available() -> list[str]:

@@ -7,7 +7,7 @@ listing_points AS (
     CASE WHEN regexp_full_match(longitude, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
          THEN TRY_CAST(trim(longitude, E' \t\n\r\f') AS DOUBLE) END AS plon,
     regexp_extract(zipcode, '(?:^|[^A-Za-z0-9_])([0-9]{4}\s*[A-Z]{2})(?:[^A-Za-z0-9_]|$)', 1) AS emb
-  FROM stay_listings
+  FROM {listing_source}
 ),
 listing_classes AS (
   SELECT *,

@@ -103,7 +103,9 @@ def upsert(
     table's columns and ``_deleted``; a key with only a stored row must come
     back unchanged. Only buckets holding an update are read and rewritten.
     The set of touched buckets is at most ``buckets`` rows, so it is always
-    broadcast. Returns a reader of the live rows.
+    broadcast. Returns a reader of the live rows; like any file reader it
+    lists the table's files when created, so read the table again after a
+    later upsert.
     """
     spark = updates.sparkSession
     if DELETED not in updates.columns:
@@ -111,6 +113,10 @@ def upsert(
     incoming = updates.withColumn("_incoming", F.lit(True))
     if table_exists(spark, path):
         existing = spark.read.parquet(path)
+        # The updates feed both the touched-bucket list and the merge; compute
+        # them once, so a costly or side-effecting source (a service call) runs
+        # once and both uses see the same rows.
+        incoming = materialise(incoming)
         touched = incoming.select(bucket_of(keys, buckets).alias(BUCKET)).distinct()
         # Every stored row of a touched bucket goes through ``combine``: the
         # bucket is rewritten whole, so untouched keys must be carried over.
