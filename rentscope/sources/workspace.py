@@ -15,6 +15,10 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Layout version of the stored tables and checkpoints; a new layout starts
+# from empty tables instead of reading ones written in an older layout.
+LAYOUT = "v1"
+
 _local_base: dict[int, str] = {}
 
 
@@ -59,7 +63,7 @@ def workspace(spark: SparkSession, source_dir: str) -> str:
     """The folder holding every table written from ``source_dir``."""
     digest = hashlib.sha1(os.path.abspath(source_dir).encode() if "://" not in source_dir
                           else source_dir.encode()).hexdigest()[:12]
-    return f"{checkpoint_base(spark)}/rentscope/{digest}"
+    return f"{checkpoint_base(spark)}/rentscope/{LAYOUT}/{digest}"
 
 
 def table_location(spark: SparkSession, source_dir: str, name: str) -> str:
