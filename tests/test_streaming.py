@@ -128,3 +128,51 @@ def test_rerun_of_finished_stream_adds_nothing(spark, small):
     first = landing.land_advert_topic(spark, small).count()
     again = landing.land_advert_topic(spark, small).count()
     assert first == again == spark.read.parquet(os.path.join(small, "advert_topic.parquet")).count()
+
+
+def test_decode_with_quarantine_after_restart(spark, medium, two_waves, scratch_dir):
+    topic_dir, second_wave = two_waves
+    valid, quarantine = os.path.join(scratch_dir, "valid"), os.path.join(scratch_dir, "quarantine")
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    _restarted(spark, topic_dir, second_wave,
+               lambda s: landing.decode_stream(spark, s, valid, quarantine, ckpt))
+    from rentscope.plans.topic import decode_advert_topic
+
+    batch = decode_advert_topic(spark, medium)
+    got_valid = spark.read.parquet(valid).select(*landing.DECODED_COLUMNS)
+    assert got_valid.count() > 0
+    want_valid = batch.where(F.col("corrupt_record").isNull()).join(
+        spark.read.parquet(os.path.join(medium, "advert_topic.parquet")).where("value IS NOT NULL")
+        .select("partition", "offset"), ["partition", "offset"]).select(*landing.DECODED_COLUMNS)
+    assert got_valid.exceptAll(want_valid).count() == 0 and want_valid.exceptAll(got_valid).count() == 0
+    got_bad = {(r.partition, r.offset) for r in spark.read.parquet(quarantine).collect()}
+    want_bad = {(r.partition, r.offset) for r in batch.where(F.col("corrupt_record").isNotNull()).collect()}
+    assert got_bad == want_bad and want_bad
+
+
+def test_dedupe_after_restart(spark, medium, two_waves, scratch_dir):
+    from rentscope.sources.stage import read_keyed, upsert
+
+    topic_dir, second_wave = two_waves
+    path, ckpt = os.path.join(scratch_dir, "dedup"), os.path.join(scratch_dir, "ckpt")
+
+    def build(stream):
+        def each(batch, _):
+            upsert(batch.select(*current.ENVELOPE), path, ["key", "value"], current._lowest_position_wins)
+
+        run(stream.writeStream.foreachBatch(each), ckpt)
+
+    _restarted(spark, topic_dir, second_wave, build)
+    got = read_keyed(spark, path).select(*current.ENVELOPE)
+    cols, rows = duckdb_rows(reference_sql("stream_dedupe_retries"), medium)
+    ok, msg = same_rows(got, cols, rows)
+    assert ok, msg
+
+
+def test_hourly_counts_match_batch(spark, medium):
+    got = windows.stream_hourly_advert_counts(spark, medium)
+    cols, rows = duckdb_rows(reference_sql("stream_hourly_advert_counts"), medium)
+    ok, msg = same_rows(got, cols, rows)
+    assert ok, msg
+    again = windows.stream_hourly_advert_counts(spark, medium)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))
