@@ -176,3 +176,19 @@ def test_hourly_counts_match_batch(spark, medium):
     assert ok, msg
     again = windows.stream_hourly_advert_counts(spark, medium)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))
+
+
+def test_market_comparison_over_many_batches(spark, medium, two_waves, scratch_dir):
+    from rentscope.operators.markets import SHORT_AVG
+    from rentscope.plans.markets import short_term_averages
+
+    topic_dir, second_wave = two_waves
+    short = short_term_averages(spark, medium).select("zipcode", SHORT_AVG)
+    folder, ckpt = os.path.join(scratch_dir, "cmp"), os.path.join(scratch_dir, "ckpt")
+    holder = {}
+    _restarted(spark, topic_dir, second_wave,
+               lambda s: holder.update(path=current.maintain_comparison(spark, s, short, folder, ckpt)))
+    got = spark.read.parquet(holder["path"])
+    cols, rows = duckdb_rows(reference_sql("stream_market_comparison"), medium)
+    ok, msg = same_rows(got, cols, rows)
+    assert ok, msg
