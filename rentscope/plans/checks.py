@@ -20,12 +20,15 @@ from rentscope.plans.short_term import clean_short_term_listings
 def check_stage_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the data checks on the raw inputs and the stage and result tables,
     one row per rule with its violation count and whether it passes."""
+    from concurrent.futures import ThreadPoolExecutor
+
     raw_adverts = inputs.adverts(spark, source_dir)
     raw_listings = inputs.listings(spark, source_dir)
-    ingested = ingest_room_adverts(spark, source_dir)
-    long_clean = clean_long_term_adverts(spark, source_dir)
-    short_clean = clean_short_term_listings(spark, source_dir)
-    compared = compare_markets(spark, source_dir)
+    # The four tables under check come from independent jobs; submit them
+    # together so Spark runs them side by side.
+    stages = (ingest_room_adverts, clean_long_term_adverts, clean_short_term_listings, compare_markets)
+    with ThreadPoolExecutor(max_workers=len(stages)) as pool:
+        ingested, long_clean, short_clean, compared = pool.map(lambda job: job(spark, source_dir), stages)
     bedrooms = F.col("bedrooms")
     reports = [
         quality.run_rules("room_adverts", raw_adverts, [quality.non_empty()]),

@@ -41,9 +41,17 @@ def short_term_income_by_postcode(spark: SparkSession, source_dir: str) -> DataF
 
 def _compare(spark: SparkSession, source_dir: str, name: str,
              long_avg: DataFrame, short_avg: DataFrame) -> DataFrame:
-    """Write both averages, join them, write the comparison, read it back."""
-    lt = write_stage(long_avg, table_location(spark, source_dir, f"{name}/long_term_averages"))
-    st = write_stage(short_avg, table_location(spark, source_dir, f"{name}/short_term_averages"))
+    """Write both averages, join them, write the comparison, read it back.
+
+    The two averages are independent jobs, so they are submitted together
+    from two threads and Spark's scheduler runs their tasks side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    targets = [(long_avg, table_location(spark, source_dir, f"{name}/long_term_averages")),
+               (short_avg, table_location(spark, source_dir, f"{name}/short_term_averages"))]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lt, st = pool.map(lambda t: write_stage(*t), targets)
     joined = markets.join_markets(lt, st)
     result = write_stage(joined, table_location(spark, source_dir, f"{name}/comparison"))
     return markets.order_by_income(result, SHORT_AVG)

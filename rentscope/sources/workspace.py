@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,7 @@ from pyspark.sql import SparkSession
 LAYOUT = "v1"
 
 _local_base: dict[int, str] = {}
+_lock = threading.Lock()
 
 
 def _configured_base(spark: SparkSession) -> str | None:
@@ -44,10 +46,11 @@ def checkpoint_base(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     key = id(spark)
-    if key not in _local_base:
-        _local_base[key] = tempfile.mkdtemp(prefix="rentscope-")
-        spark.sparkContext.setCheckpointDir(_local_base[key])
-    return _local_base[key]
+    with _lock:
+        if key not in _local_base:
+            _local_base[key] = tempfile.mkdtemp(prefix="rentscope-")
+            spark.sparkContext.setCheckpointDir(_local_base[key])
+        return _local_base[key]
 
 
 def _ensure_context_dir(spark: SparkSession, base: str) -> None:
