@@ -1,4 +1,4 @@
-"""Comparing a job's rows with its reference query on DuckDB."""
+"""Comparing a job's rows with its reference SQL run on DuckDB."""
 
 from __future__ import annotations
 

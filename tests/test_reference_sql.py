@@ -9,7 +9,7 @@ import importlib
 import pytest
 from pyspark.sql import functions as F
 
-from rentscope.plans.compare import duckdb_rows, same_rows
+from tests.compare import duckdb_rows, same_rows
 from rentscope.plans.reference import available, reference_sql
 
 MODULES = [

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rentscope.plans.compare import duckdb_rows, same_rows
+from tests.compare import duckdb_rows, same_rows
 from rentscope.plans.reference import reference_sql
 from rentscope.sources.topic import read_topic_files
 from rentscope.streaming import current, landing, windows
