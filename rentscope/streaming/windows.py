@@ -45,41 +45,62 @@ HOURLY = T.StructType([
 ])
 
 
-def stream_hourly_advert_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Records per UTC hour of their create time, with valid, deleted and
-    distinct-key counts. Late records are counted in their own hour: no
-    watermark drops them, and the hourly state stays small (one entry per
-    hour). Distinct keys come from a second query that de-duplicates
-    (hour, key) pairs in its state store."""
-    decoded = decode_payload(topic_stream(spark, source_dir)).withColumn(
-        "w", F.window("timestamp", "1 hour")
-    )
-    counts_path = table_location(spark, source_dir, "hourly_counts/records")
-    keys_path = table_location(spark, source_dir, "hourly_counts/keys")
+def hourly_counts(records: DataFrame, allowed_lateness: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The two running aggregations behind the hourly counts: records, valid
+    records and deletions per hour, and distinct keys per hour.
+
+    With ``allowed_lateness`` (for example ``"48 hours"``) a watermark lets
+    Spark drop the state of hours that can no longer change, and records
+    later than that are ignored. Without it nothing is dropped and the state
+    keeps every hour (small) and every (hour, key) pair seen."""
+    decoded = decode_payload(records)
+    if allowed_lateness:
+        decoded = decoded.withWatermark("timestamp", allowed_lateness)
+    decoded = decoded.withColumn("w", F.window("timestamp", "1 hour"))
     counts = decoded.groupBy("w").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_if(F.col("_valid")).alias("n_valid"),
         F.count_if(F.col("value").isNull()).alias("n_deletes"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
              "n_records", "n_valid", "n_deletes")
-    run(counts.writeStream.outputMode("update").foreachBatch(_upsert_sink(counts_path, ["window_start"])),
-        checkpoint_location(spark, source_dir, "hourly_counts_records"))
     keys = (
         decoded.where(F.col("key").isNotNull())
-        .select(F.col("w.start").alias("window_start"), "key")
-        .dropDuplicates(["window_start", "key"])
-        .groupBy("window_start")
+        .select("w", F.col("w.start").alias("window_start"), "key", *(["timestamp"] if allowed_lateness else []))
+        .dropDuplicates(["window_start", "key", *(["w"] if allowed_lateness else [])])
+        .groupBy("w")
         .agg(F.count(F.lit(1)).alias("n_keys"))
+        .select(F.col("w.start").alias("window_start"), "n_keys")
     )
+    return counts, keys
+
+
+def stream_hourly_advert_counts(spark: SparkSession, source_dir: str,
+                                allowed_lateness: str | None = None) -> DataFrame:
+    """Records per UTC hour of their create time, with valid, deleted and
+    distinct-key counts. By default late records are counted in their own
+    hour however late: no watermark drops them, and the hourly state stays
+    small (one entry per hour). Distinct keys come from a second query that
+    de-duplicates (hour, key) pairs in its state store."""
+    counts_path = table_location(spark, source_dir, "hourly_counts/records")
+    keys_path = table_location(spark, source_dir, "hourly_counts/keys")
+    counts, keys = hourly_counts(topic_stream(spark, source_dir), allowed_lateness)
+    run(counts.writeStream.outputMode("update").foreachBatch(_upsert_sink(counts_path, ["window_start"])),
+        checkpoint_location(spark, source_dir, "hourly_counts_records"))
     run(keys.writeStream.outputMode("update").foreachBatch(_upsert_sink(keys_path, ["window_start"])),
         checkpoint_location(spark, source_dir, "hourly_counts_keys"))
     if not table_exists(spark, counts_path):
         return spark.createDataFrame([], HOURLY)
-    result = read_keyed(spark, counts_path)
-    if table_exists(spark, keys_path):
-        result = result.join(read_keyed(spark, keys_path), "window_start", "left")
+    keys_table = read_keyed(spark, keys_path) if table_exists(spark, keys_path) else None
+    return hourly_result(read_keyed(spark, counts_path), keys_table)
+
+
+def hourly_result(counts: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Hourly counts with their distinct-key count (0 for hours whose records
+    all lack a key)."""
+    if keys is None:
+        result = counts.withColumn("n_keys", F.lit(None).cast("long"))
     else:
-        result = result.withColumn("n_keys", F.lit(None).cast("long"))
+        result = counts.join(keys, "window_start", "left")
     return result.select(*[F.col(c) if c != "n_keys" else F.coalesce("n_keys", F.lit(0)).alias("n_keys")
                            for c in HOURLY.fieldNames()])
 
@@ -153,16 +174,27 @@ RENT_AVERAGES = T.StructType([
 ])
 
 
-def stream_postcode_rent_averages(spark: SparkSession, source_dir: str) -> DataFrame:
+def postcode_rent_averages(records: DataFrame, retry_window: str | None = None) -> DataFrame:
+    """Running record count and mean rent per postcode over valid payloads,
+    copies (equal key and value bytes) counted once. By default every
+    message ever seen stays in the de-duplication state; with
+    ``retry_window`` (for example ``"1 hour"``) copies are only recognised
+    within that span of each other's create time and older state is dropped."""
+    decoded = decode_payload(records).where("_valid")
+    if retry_window:
+        once = decoded.withWatermark("timestamp", retry_window).dropDuplicatesWithinWatermark(["key", "value"])
+    else:
+        once = decoded.dropDuplicates(["key", "value"])
+    return once.groupBy("postalCode").agg(
+        F.count(F.lit(1)).alias("n_records"), F.avg(first_number("rent")).alias("avg_rent"))
+
+
+def stream_postcode_rent_averages(spark: SparkSession, source_dir: str,
+                                  retry_window: str | None = None) -> DataFrame:
     """Running record count and average asking rent per postcode; retried
     messages (equal key and value bytes) count once through the stream's
     de-duplication state."""
-    decoded = decode_payload(topic_stream(spark, source_dir)).where("_valid")
-    averages = (
-        decoded.dropDuplicates(["key", "value"])
-        .groupBy("postalCode")
-        .agg(F.count(F.lit(1)).alias("n_records"), F.avg(first_number("rent")).alias("avg_rent"))
-    )
+    averages = postcode_rent_averages(topic_stream(spark, source_dir), retry_window)
     path = table_location(spark, source_dir, "postcode_rent_averages")
     run(averages.writeStream.outputMode("update").foreachBatch(_upsert_sink(path, ["postalCode"])),
         checkpoint_location(spark, source_dir, "postcode_rent_averages"))

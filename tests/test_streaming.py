@@ -28,6 +28,9 @@ def split_topic(source: str, folder: str, parts: int) -> list[str]:
         chunk = table.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
         path = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(chunk, path)
+        # A file source takes files oldest first: give each part its own
+        # modification time so offsets arrive in order, as a broker delivers.
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
         paths.append(path)
     return paths
 
@@ -192,3 +195,28 @@ def test_market_comparison_over_many_batches(spark, medium, two_waves, scratch_d
     cols, rows = duckdb_rows(reference_sql("stream_market_comparison"), medium)
     ok, msg = same_rows(got, cols, rows)
     assert ok, msg
+
+
+def test_bounded_state_options_equal_exact_when_nothing_is_late(spark, medium, scratch_dir):
+    from rentscope.sources.stage import read_keyed
+
+    stream = read_topic_files(spark, os.path.join(medium, "advert_topic.parquet"))
+    counts, keys = windows.hourly_counts(stream, allowed_lateness="1000000 hours")
+    cpath, kpath = os.path.join(scratch_dir, "c"), os.path.join(scratch_dir, "k")
+    run(counts.writeStream.outputMode("update").foreachBatch(windows._upsert_sink(cpath, ["window_start"])),
+        os.path.join(scratch_dir, "ck1"))
+    run(keys.writeStream.outputMode("update").foreachBatch(windows._upsert_sink(kpath, ["window_start"])),
+        os.path.join(scratch_dir, "ck2"))
+    got = windows.hourly_result(read_keyed(spark, cpath), read_keyed(spark, kpath))
+    cols, rows = duckdb_rows(reference_sql("stream_hourly_advert_counts"), medium)
+    ok, msg = same_rows(got, cols, rows)
+    assert ok, msg
+
+    averages = windows.postcode_rent_averages(read_topic_files(spark, os.path.join(medium, "advert_topic.parquet")),
+                                              retry_window="1000000 hours")
+    apath = os.path.join(scratch_dir, "a")
+    run(averages.writeStream.outputMode("update").foreachBatch(windows._upsert_sink(apath, ["postalCode"])),
+        os.path.join(scratch_dir, "ck3"))
+    cols, rows = duckdb_rows(reference_sql("stream_postcode_rent_averages"), medium)
+    ok, msg = same_rows(read_keyed(spark, apath).select("postalCode", "n_records", "avg_rent"), cols, rows)
+    assert ok, msg
