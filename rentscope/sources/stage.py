@@ -49,35 +49,20 @@ def append_stage(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its (Hadoop-compatible) file system."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
-    except Exception:
-        return False
-
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once a Parquet table has been committed at ``path``: a batch
+    write, a dynamic partition overwrite or a streaming file sink. A missing
+    folder, or one holding only uncommitted temporary files, has no readable
+    data files and reads as absent."""
+    from pyspark.errors import AnalysisException
 
-def _has_partitions(spark: SparkSession, path: str) -> bool:
     try:
-        jvm = spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(path + "/*=*")
-        fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        found = fs.globStatus(pattern)
-        return found is not None and len(found) > 0
-    except Exception:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
         return False
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once a write has completed at ``path``: a ``_SUCCESS`` marker, or
-    committed partition folders (dynamic partition overwrite writes no root
-    marker, and moves a partition in only when its job commits)."""
-    return path_exists(spark, path + "/_SUCCESS") or _has_partitions(spark, path)
-
-
 def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 

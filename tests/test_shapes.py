@@ -127,3 +127,18 @@ def test_gazetteer_centres_inside_own_shape(spark, small):
     rows = shape_jobs.gazetteer_shape_check(spark, small).collect()
     assert rows and all(r.has_centre and r.has_shape and r.centre_inside for r in rows)
     assert all(r.containing_postcode == r.postcode for r in rows)
+
+
+def test_geojson_files_read_like_documents(spark, small, scratch_dir):
+    from rentscope.sources import geojson
+
+    docs = documents(small)
+    for doc in docs:
+        with open(os.path.join(scratch_dir, doc["doc_id"]), "w", encoding="utf-8") as fh:
+            fh.write(doc["body"])
+    files = geojson.read_geojson_files(spark, scratch_dir, layer="any")
+    assert files.count() == len(docs)
+    feats = geojson.features_from_documents(files)
+    assert feats.count() == len(parsed_features(small))
+    bad = geojson.unreadable_documents(files).collect()
+    assert len(bad) == 1 and bad[0].doc_id.endswith("pc6_reexport.geojson")
