@@ -59,6 +59,6 @@ def unreadable_documents(docs: DataFrame) -> DataFrame:
 
 def read_geojson_files(spark: SparkSession, path: str, layer: str | None = None) -> DataFrame:
     """GeoJSON files (pretty-printed or on one line) as document rows."""
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     return files.select(F.col("_metadata.file_path").alias("doc_id"), F.lit(layer).cast("string").alias("layer"),
                         F.col("value").alias("body"))
