@@ -51,10 +51,11 @@ def bedrooms_imputation_model(spark: SparkSession, source_dir: str) -> DataFrame
     labelled = rows.where(F.col("label").isNotNull())
     fine = _mode_table(labelled, ["room_type", "accommodates"], "_fine")
     coarse = _mode_table(labelled, ["room_type"], "_coarse")
-    overall = _mode_table(labelled.withColumn("_all", F.lit(1)), ["_all"], "_overall")
+    # The overall most common label, as a scalar subquery.
+    overall = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.max_by("label", F.struct(F.col("n"), -F.col("label")))).scalar()
     scored = _join_null_safe(_join_null_safe(rows, fine, ["room_type", "accommodates"]), coarse, ["room_type"])
-    scored = scored.withColumn("_all", F.lit(1)).join(F.broadcast(overall), "_all", "left")
-    predicted = F.coalesce("_fine", "_coarse", "_overall", F.lit(1))
+    predicted = F.coalesce("_fine", "_coarse", overall, F.lit(1))
     return scored.select(
         "id",
         F.col("label").isNotNull().alias("labelled"),
@@ -93,10 +94,7 @@ def long_term_rent_model(spark: SparkSession, source_dir: str, min_rent: float =
     scored = rows
     for keys, name in levels:
         scored = _join_null_safe(scored, _median_table(labelled, keys, name), keys)
-    overall = labelled.agg(F.percentile_approx("label", 0.5, MEDIAN_ACCURACY).alias("_m4"))
-    scored = scored.withColumn("_all", F.lit(1)).join(
-        F.broadcast(overall.withColumn("_all", F.lit(1))), "_all", "left"
-    )
-    predicted = F.coalesce("_m0", "_m1", "_m2", "_m3", "_m4", F.lit(min_rent))
+    overall = labelled.agg(F.percentile_approx("label", 0.5, MEDIAN_ACCURACY)).scalar()
+    predicted = F.coalesce("_m0", "_m1", "_m2", "_m3", overall, F.lit(min_rent))
     return scored.select("_id", F.col("label").isNotNull().alias("labelled"),
                          predicted.cast("double").alias("predicted_rent"))
