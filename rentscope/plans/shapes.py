@@ -78,3 +78,35 @@ def gazetteer_shape_check(spark: SparkSession, source_dir: str) -> DataFrame:
         inside.alias("centre_inside"),
         "containing_postcode",
     )
+
+
+def district_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 'district' features as (district, polygons)."""
+    feats = geojson.features_from_documents(inputs.geo_documents(spark, source_dir)).where(
+        F.col("layer") == "district")
+    return feats.select(
+        F.col("properties")["district"].alias("district"),
+        shapes.polygons_of(F.col("geometry_type"), F.col("coordinates")).alias("polygons"),
+    ).where(F.col("polygons").isNotNull())
+
+
+def district_placement_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per short-stay listing row: the district whose GeoJSON shape contains
+    its point, the gazetteer district of its repaired postcode, and whether
+    they agree (NULL when either is unknown). Rows are matched against the
+    district shapes directly through a broadcast grid, so no listing is
+    shuffled."""
+    from rentscope.operators import geocode as geo
+
+    rows = geo.repair_zipcodes(inputs.listings(spark, source_dir), inputs.centres(spark, source_dir))
+    located = shapes.locate_points(
+        rows, "_lon", "_lat", district_shapes(spark, source_dir).withColumnRenamed("district", "shape_district"),
+        ["shape_district"],
+    )
+    gazetteer = inputs.centres(spark, source_dir).select(
+        F.col("postcode").alias("zipcode"), F.col("district").alias("postcode_district"))
+    both = located.join(gazetteer, "zipcode", "left")
+    agrees = F.when(F.col("shape_district").isNotNull() & F.col("postcode_district").isNotNull(),
+                    F.col("shape_district") == F.col("postcode_district"))
+    return both.select("id", "zipcode", "latitude", "longitude", "shape_district", "postcode_district",
+                       agrees.alias("agrees"))

@@ -142,3 +142,28 @@ def test_geojson_files_read_like_documents(spark, small, scratch_dir):
     assert feats.count() == len(parsed_features(small))
     bad = geojson.unreadable_documents(files).collect()
     assert len(bad) == 1 and bad[0].doc_id.endswith("pc6_reexport.geojson")
+
+
+def test_district_placement_matches_brute_force(spark, small):
+    import pyarrow.parquet as pq_
+
+    districts = [(f["properties"]["district"], py_polygons(f["geometry"]))
+                 for layer, f in parsed_features(small).values() if layer == "district"]
+    centres = {r["postcode"]: r["district"] for r in pq_.read_table(
+        os.path.join(small, "postcode_centres.parquet")).to_pylist()}
+    rows = shape_jobs.district_placement_check(spark, small).collect()
+    assert len(rows) == pq_.read_metadata(os.path.join(small, "stay_listings.parquet")).num_rows
+    placed = 0
+    for r in rows:
+        want = None
+        try:
+            x, y = float(r.longitude.strip()), float(r.latitude.strip())
+            hits = sorted(d for d, polys in districts if py_in_polygons(polys, x, y))
+            want = hits[0] if hits else None
+        except (AttributeError, ValueError):
+            pass
+        assert r.shape_district == want
+        assert r.postcode_district == centres.get(r.zipcode)
+        placed += want is not None
+    assert placed > 0
+    assert any(r.agrees for r in rows)
