@@ -110,3 +110,24 @@ def district_placement_check(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.col("shape_district") == F.col("postcode_district"))
     return both.select("id", "zipcode", "latitude", "longitude", "shape_district", "postcode_district",
                        agrees.alias("agrees"))
+
+
+def advert_district_placement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per long-term advert row: the district whose GeoJSON shape contains
+    its own coordinates, the gazetteer district of its postcode as written,
+    and whether they agree (NULL when either is unknown)."""
+    from rentscope.functions.ids import first_element
+
+    adverts = inputs.adverts(spark, source_dir).select(
+        first_element("_id").alias("_id"), "postalCode", "latitude", "longitude")
+    located = shapes.locate_points(
+        adverts, "longitude", "latitude",
+        district_shapes(spark, source_dir).withColumnRenamed("district", "shape_district"), ["shape_district"],
+    )
+    gazetteer = inputs.centres(spark, source_dir).select(
+        F.col("postcode").alias("postalCode"), F.col("district").alias("postcode_district"))
+    both = located.join(gazetteer, "postalCode", "left")
+    agrees = F.when(F.col("shape_district").isNotNull() & F.col("postcode_district").isNotNull(),
+                    F.col("shape_district") == F.col("postcode_district"))
+    return both.select("_id", "postalCode", "latitude", "longitude", "shape_district", "postcode_district",
+                       agrees.alias("agrees"))

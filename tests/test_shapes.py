@@ -167,3 +167,22 @@ def test_district_placement_matches_brute_force(spark, small):
         placed += want is not None
     assert placed > 0
     assert any(r.agrees for r in rows)
+
+
+def test_advert_district_placement_matches_brute_force(spark, small):
+    import pyarrow.parquet as pq_
+
+    districts = [(f["properties"]["district"], py_polygons(f["geometry"]))
+                 for layer, f in parsed_features(small).values() if layer == "district"]
+    centres = {r["postcode"]: r["district"] for r in pq_.read_table(
+        os.path.join(small, "postcode_centres.parquet")).to_pylist()}
+    rows = shape_jobs.advert_district_placement(spark, small).collect()
+    assert len(rows) == pq_.read_metadata(os.path.join(small, "room_adverts.parquet")).num_rows
+    for r in rows:
+        want = None
+        if r.latitude is not None and r.longitude is not None:
+            hits = sorted(d for d, polys in districts if py_in_polygons(polys, r.longitude, r.latitude))
+            want = hits[0] if hits else None
+        assert r.shape_district == want
+        assert r.postcode_district == centres.get(r.postalCode)
+    assert sum(bool(r.agrees) for r in rows) > len(rows) / 2
