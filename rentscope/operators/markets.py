@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentscope.operators.sequences import competition_rank
+
 LONG_AVG, SHORT_AVG = "avg_long_term_income", "avg_short_term_income"
 KEY = "postalCode"
 
@@ -78,17 +80,10 @@ def coverage(long_avg: DataFrame, short_avg: DataFrame) -> DataFrame:
     )
 
 
-def dense_competition_rank(df: DataFrame, by: str, alias: str) -> DataFrame:
-    """1 plus the number of rows with a strictly higher value; NULL values get
-    a NULL rank and do not count for others (SQL RANK over non-NULL rows)."""
-    w = Window.partitionBy(F.col(by).isNull()).orderBy(F.col(by).desc())
-    return df.withColumn(alias, F.when(F.col(by).isNotNull(), F.rank().over(w)))
-
-
 def rank_gap(compared: DataFrame) -> DataFrame:
     """Each shared postcode's rank in each market and their difference."""
-    ranked = dense_competition_rank(compared, LONG_AVG, "long_term_rank")
-    ranked = dense_competition_rank(ranked, SHORT_AVG, "short_term_rank")
+    ranked = competition_rank(compared, LONG_AVG, "long_term_rank")
+    ranked = competition_rank(ranked, SHORT_AVG, "short_term_rank")
     return ranked.select(
         KEY,
         "long_term_rank",

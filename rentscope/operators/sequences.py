@@ -90,3 +90,27 @@ def previous(field: str) -> Column:
 
 def following(field: str) -> Column:
     return F.col("_next")[field]
+
+
+def competition_rank(df: DataFrame, by: str, alias: str, partitions: int | None = None) -> DataFrame:
+    """Add ``alias``: 1 plus the number of rows with a strictly higher ``by``
+    (equal values share a rank; NULL values get NULL and are not counted).
+
+    Rows are range-partitioned on ``by`` descending, so equal values always
+    share a partition; each partition ranks its own rows and adds the row
+    count of all partitions before it, taken from a one-row-per-partition
+    summary. No task ever sorts more than its range."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    present = df.where(F.col(by).isNotNull())
+    ranged = materialise(
+        present.repartitionByRange(n, F.col(by).desc()).withColumn("_pid", F.spark_partition_id())
+    )
+    local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_pid").orderBy(F.col(by).desc())))
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    ranked = local.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, (F.col("_local") + F.col("_before")).cast("int").alias(alias))
+    missing = df.where(F.col(by).isNull()).withColumn(alias, F.lit(None).cast("int"))
+    return ranked.unionByName(missing)

@@ -27,3 +27,15 @@ def test_neighbours_match_window_with_hot_key(spark):
     spread = df.repartitionByRange(13, "k", "t", "o").where("k = 'hot'").select(
         F.spark_partition_id().alias("p")).distinct().count()
     assert spread > 3
+
+
+def test_competition_rank_matches_sql_rank(spark):
+    from rentscope.operators.sequences import competition_rank
+
+    rng = random.Random(5)
+    rows = [(i, float(rng.randint(0, 60)) if i % 17 else None) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k int, v double")
+    got = {r.k: r.r for r in competition_rank(df, "v", "r", partitions=9).collect()}
+    values = [v for _, v in rows if v is not None]
+    want = {k: (None if v is None else 1 + sum(1 for x in values if x > v)) for k, v in rows}
+    assert got == want
