@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.sources.stage import materialise
+
 POLYGON = "array<array<array<double>>>"
 MULTI_POLYGON = "array<array<array<array<double>>>>"
 BROADCAST_MAX_ENTRIES = 2_000_000
@@ -148,7 +150,8 @@ def locate_points(points: DataFrame, x: str, y: str, shapes: DataFrame, payload:
 
     Shapes should not overlap; if several contain a point (on a shared edge),
     the one with the smallest payload wins, so results are deterministic."""
-    cells = shape_cells(shapes, cell_deg, payload)
+    # Built once: the size check and the join both read it.
+    cells = materialise(shape_cells(shapes, cell_deg, payload))
     step = F.lit(cell_deg)
     pts = points.withColumns({
         "cx": F.floor(F.col(x) / step).cast("long"),
