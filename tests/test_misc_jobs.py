@@ -139,3 +139,9 @@ def test_check_stage_tables_pass_flags(spark, small):
     assert rows[("clean_long_term_adverts", "not_null", "rent")].passed
     assert rows[("clean_short_term_listings", "private_one_bedroom", "bedrooms")].violations == 0
     assert all(r.passed == (r.violations == 0) for r in rows.values())
+
+
+def test_pattern_rule(spark):
+    df = spark.createDataFrame([("€ 500",), ("NA",), (None,), ("14 m2",)], "x string")
+    row = quality.run_rules("t", df, [quality.matches("x", "[0-9]")]).first()
+    assert (row.rule, row.violations, row.passed) == ("matches", 1, False)
