@@ -57,6 +57,13 @@ def _compare(spark: SparkSession, source_dir: str, name: str,
     return markets.order_by_income(result, SHORT_AVG)
 
 
+def comparison_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The comparison's rows, computed without storing anything: the input
+    of the rankings and derived views, which leave the stored comparison
+    tables to ``compare_markets``."""
+    return markets.join_markets(long_term_averages(spark, source_dir), short_term_averages(spark, source_dir))
+
+
 def compare_markets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average long-term and short-term income per postcode for the postcodes
     both markets share, highest short-term income first. Writes the two
@@ -102,17 +109,17 @@ def compare_markets_distinct_rows(spark: SparkSession, source_dir: str) -> DataF
 
 def top_long_term_postcodes(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The k shared postcodes with the highest long-term average."""
-    return markets.top_postcodes(compare_markets(spark, source_dir), LONG_AVG, k)
+    return markets.top_postcodes(comparison_rows(spark, source_dir), LONG_AVG, k)
 
 
 def top_short_term_postcodes(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The k shared postcodes with the highest short-term average."""
-    return markets.top_postcodes(compare_markets(spark, source_dir), SHORT_AVG, k)
+    return markets.top_postcodes(comparison_rows(spark, source_dir), SHORT_AVG, k)
 
 
 def comparison_chart_series(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The data behind the two ranking charts, in long form."""
-    compared = compare_markets(spark, source_dir)
+    compared = comparison_rows(spark, source_dir)
     return markets.chart_series(
         markets.top_postcodes(compared, LONG_AVG, k), markets.top_postcodes(compared, SHORT_AVG, k)
     )
@@ -125,12 +132,12 @@ def market_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rank_gap_by_postcode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each shared postcode's rank in both markets and the difference."""
-    return markets.rank_gap(compare_markets(spark, source_dir))
+    return markets.rank_gap(comparison_rows(spark, source_dir))
 
 
 def income_ratio_by_postcode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Short-term over long-term average income per shared postcode."""
-    return markets.income_ratio(compare_markets(spark, source_dir))
+    return markets.income_ratio(comparison_rows(spark, source_dir))
 
 
 def income_stats_by_postcode(spark: SparkSession, source_dir: str) -> DataFrame:
