@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from rentscope.functions.geo import EARTH_RADIUS_M
 from tests.plans import plan_text
