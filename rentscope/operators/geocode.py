@@ -27,8 +27,10 @@ from rentscope.functions.postcodes import (
 )
 
 DEFAULT_RADIUS_M = 250.0
-# Largest gazetteer broadcast to every task: each centre is listed in nine
-# cells, so this bounds the broadcast at a few tens of MB.
+# Largest gazetteer broadcast to every executor. Each centre is listed in
+# nine cells at roughly 40 bytes per entry, so this bounds the broadcast near
+# 100 MB: sent once per executor, far cheaper than shuffling a large listings
+# table by cell. A larger gazetteer is hash-joined instead.
 BROADCAST_MAX_CENTRES = 300_000
 # Buckets that spread rows without a cell over the join's partitions.
 NULL_KEY_SPREAD = 1024
