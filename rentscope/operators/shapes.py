@@ -16,7 +16,9 @@ from rentscope.sources.stage import materialise
 
 POLYGON = "array<array<array<double>>>"
 MULTI_POLYGON = "array<array<array<array<double>>>>"
-BROADCAST_MAX_ENTRIES = 2_000_000
+# Largest shape grid broadcast to every executor, counted in polygon
+# vertices (16 bytes each as two doubles): about 100 MB.
+BROADCAST_MAX_VERTICES = 6_000_000
 
 
 def polygons_of(geometry_type: Column, coordinates: Column) -> Column:
@@ -157,8 +159,10 @@ def locate_points(points: DataFrame, x: str, y: str, shapes: DataFrame, payload:
         "cx": F.floor(F.col(x) / step).cast("long"),
         "cy": F.floor(F.col(y) / step).cast("long"),
     })
-    n_entries = cells.select(F.sum(F.size("_shapes"))).first()[0] or 0
-    right = F.broadcast(cells) if n_entries <= BROADCAST_MAX_ENTRIES else cells
+    vertices = F.aggregate(F.col("_shapes"), F.lit(0).cast("long"),
+                           lambda acc, s: acc + F.size(F.flatten(F.flatten(s["polygons"]))))
+    n_vertices = cells.select(F.sum(vertices)).first()[0] or 0
+    right = F.broadcast(cells) if n_vertices <= BROADCAST_MAX_VERTICES else cells
     joined = pts.join(right, ["cx", "cy"], "left")
     px, py = F.col(x), F.col(y)
     hits = F.filter(

@@ -186,3 +186,12 @@ def test_advert_district_placement_matches_brute_force(spark, small):
         assert r.shape_district == want
         assert r.postcode_district == centres.get(r.postalCode)
     assert sum(bool(r.agrees) for r in rows) > len(rows) / 2
+
+
+def test_shape_lookup_without_broadcast_matches(spark, small, monkeypatch):
+    broadcast = {(r.latitude, r.longitude): r.postcode
+                 for r in shape_jobs.postcode_polygon_assignment(spark, small).collect()}
+    monkeypatch.setattr(shapes, "BROADCAST_MAX_VERTICES", 0)
+    shuffled = {(r.latitude, r.longitude): r.postcode
+                for r in shape_jobs.postcode_polygon_assignment(spark, small).collect()}
+    assert shuffled == broadcast and any(v is not None for v in broadcast.values())
