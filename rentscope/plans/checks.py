@@ -12,23 +12,21 @@ from rentscope.functions.amounts import plain_number
 from rentscope.operators import cleaning, quality
 from rentscope.operators.markets import LONG_AVG, SHORT_AVG
 from rentscope.plans import inputs
-from rentscope.plans.long_term import clean_long_term_adverts, ingest_room_adverts
-from rentscope.plans.markets import compare_markets
-from rentscope.plans.short_term import clean_short_term_listings
+from rentscope.plans.markets import comparison_rows
 
 
 def check_stage_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the data checks on the raw inputs and the stage and result tables,
-    one row per rule with its violation count and whether it passes."""
-    from concurrent.futures import ThreadPoolExecutor
-
+    """Run the data checks on the raw inputs and on the rows of the ingest,
+    cleaning and comparison jobs, one row per rule with its violation count
+    and whether it passes. All rules of one table run in one aggregation."""
     raw_adverts = inputs.adverts(spark, source_dir)
     raw_listings = inputs.listings(spark, source_dir)
-    # The four tables under check come from independent jobs; submit them
-    # together so Spark runs them side by side.
-    stages = (ingest_room_adverts, clean_long_term_adverts, clean_short_term_listings, compare_markets)
-    with ThreadPoolExecutor(max_workers=len(stages)) as pool:
-        ingested, long_clean, short_clean, compared = pool.map(lambda job: job(spark, source_dir), stages)
+    # The rows the ingest, cleaning and comparison jobs produce, computed here
+    # without rewriting their stored tables (readers of those stay valid).
+    ingested = cleaning.flatten_id(raw_adverts)
+    long_clean = inputs.long_term_clean(spark, source_dir)
+    short_clean = inputs.short_term_clean(spark, source_dir)
+    compared = comparison_rows(spark, source_dir)
     bedrooms = F.col("bedrooms")
     reports = [
         quality.run_rules("room_adverts", raw_adverts, [quality.non_empty()]),
