@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import licenses, quality_rules, url_filter
+from rentscope.llm import licenses, quality_net, quality_rules, url_filter
 from rentscope.sources.tables import read_table
 
 #: URL rules of the crawl.
@@ -59,3 +59,15 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
     )
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by a network that learns from
+    the labelled documents; a fifth of all ids is held out from learning."""
+    documents = read_table(spark, source_dir, "documents")
+    labels = read_table(spark, source_dir, "labels").select("doc_id", "quality")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    net = quality_net.learn(documents, labels.where(~held_out))
+    return documents.select(
+        "doc_id", held_out.alias("held_out"), quality_net.score(F.col("text"), net).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
