@@ -7,10 +7,12 @@ DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import licenses, quality_net, quality_rules, url_filter
+from rentscope.llm import language_id, licenses, quality_net, quality_rules, token_counts, url_filter
 from rentscope.sources.tables import read_table
 
 #: URL rules of the crawl.
@@ -38,10 +40,9 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_rules_for(spark: SparkSession, source_dir: str) -> list[quality_rules.Rule]:
     """The rejection rules that the labelled documents teach."""
-    documents = read_table(spark, source_dir, "documents")
-    labels = read_table(spark, source_dir, "labels").select("doc_id", "quality")
-    stats = documents.select("doc_id", quality_rules.text_statistics(F.col("text")).alias("stats"))
-    return quality_rules.learn_rules(stats.join(labels, "doc_id"))
+    return quality_rules.learn_rules(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
+    )
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,3 +72,20 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return documents.select(
         "doc_id", held_out.alias("held_out"), quality_net.score(F.col("text"), net).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every crawled page; the documents' languages teach what
+    text of each language looks like."""
+    profiles = language_id.learn(read_table(spark, source_dir, "documents"))
+    return language_id.identify(read_table(spark, source_dir, "pages"), profiles)
+
+
+def document_tokens(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """How many tokens each document has under a SentencePiece vocabulary file;
+    the default is ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces = token_counts.read_vocabulary(path)
+    return read_table(spark, source_dir, "documents").select(
+        "doc_id", token_counts.token_count(F.col("text"), pieces).alias("n_tokens")
+    )

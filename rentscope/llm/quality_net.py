@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm import words
+from rentscope.llm.sampling import labelled_sample
 
 WIDTH, FILTERS = 5, 16
 CHUNK, STEP = 256, 224
@@ -158,12 +159,7 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = 3000, longest:
     """A network from ``labels`` (doc_id, quality 0 or 1) of ``documents``
     (doc_id, text). Uses the texts of at most ``sample`` labelled ids, chosen by
     a hash of the id, and none over ``longest`` bytes."""
-    chosen = (
-        labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
-        .select("doc_id", "quality")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
-        .limit(sample)
-    )
+    chosen = labelled_sample(labels, "quality", sample)
     rows = (
         documents.select("doc_id", "text")
         .where(F.octet_length("text").between(1, longest))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm import words
+from rentscope.llm.sampling import labelled_sample
 
 STATISTICS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks",
@@ -190,22 +191,22 @@ def cover(values: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.9
     return rules
 
 
-def learn_rules(stats: DataFrame, label: str = "quality", sample: int = 20_000) -> list[Rule]:
-    """Rules from labelled statistics: a column ``stats`` and a ``label`` that is
-    0 for texts to reject. Uses at most ``sample`` rows, chosen by a hash of
-    their values, so that reruns agree; rows without a label don't count.
-    Without both kinds of rows there is nothing to learn and no rule."""
+def learn_rules(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> list[Rule]:
+    """Rules for ``documents`` (doc_id, text) from ``labels`` (doc_id, quality),
+    where quality 0 marks texts to reject. Measures the texts of at most
+    ``sample`` labelled ids, chosen by a hash of the id. Without both kinds of
+    texts there is nothing to learn and no rule."""
     names = [r[0] for r in RATIOS]
+    chosen = labelled_sample(labels, "quality", sample)
     rows = (
-        stats.where(F.col(label).isNotNull())
-        .select(F.col(label).cast("int").alias("label"), *[ratio(F.col("stats"), n).alias(n) for n in names])
-        .orderBy(F.xxhash64("label", *names), *names)
-        .limit(sample)
+        documents.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")  # at most ``sample`` rows
+        .select("doc_id", "quality", text_statistics(F.col("text")).alias("stats"))
+        .select("doc_id", "quality", *[ratio(F.col("stats"), n).alias(n) for n in names])
         .toPandas()
+        .sort_values(["doc_id", *names])
     )
-    if rows.empty:
-        return []
-    return cover({n: rows[n].to_numpy(float) for n in names}, rows["label"].to_numpy() == 0)
+    return cover({n: rows[n].to_numpy(float) for n in names}, rows["quality"].to_numpy() == 0)
 
 
 def verdict(stats: Column, rules: Sequence[Rule]) -> Column:
