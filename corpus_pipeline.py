@@ -21,6 +21,10 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 STAGES: list[tuple[str, Stage]] = [
     ("quality rules", stages.keep_good_documents),
+    ("n-gram Jaccard join", stages.keep_one_of_similar),
+    ("benchmark decontamination", stages.drop_benchmark_leaks),
+    ("personal data", stages.redact_personal_data),
+    ("source mix", stages.mix_sources),
 ]
 
 

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import language_id, licenses, quality_net, quality_rules, token_counts, url_filter
+from rentscope.llm import decontamination, language_id, licenses, mixing, ngram_join, pii, quality_net, quality_rules, token_counts, url_filter
+from rentscope.sources.stage import materialise
 from rentscope.sources.tables import read_table
 
 #: URL rules of the crawl.
@@ -89,3 +90,50 @@ def document_tokens(spark: SparkSession, source_dir: str, vocabulary: str | None
     return read_table(spark, source_dir, "documents").select(
         "doc_id", token_counts.token_count(F.col("text"), pieces).alias("n_tokens")
     )
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document a stream of 1.5 times the corpus takes,
+    with the sources mixed by weight."""
+    documents = materialise(
+        read_table(spark, source_dir, "documents").select(
+            F.col("doc_id").alias("key"), "source", mixing.word_count(F.col("text")).alias("size")
+        )
+    )
+    pieces = mixing.mix(documents, materialise(mixing.source_targets(documents)))
+    return (
+        pieces.groupBy("key", "size", "source_size", "target", "place")
+        .agg(F.sum("words").alias("taken"))
+        .select(F.col("key").alias("doc_id"), "size", "source_size", "target", "taken")
+    )
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The places of personal data in every document."""
+    found = materialise(
+        pii.candidates(read_table(spark, source_dir, "documents").select("doc_id", "text"), "text", "spans").drop("text")
+    )
+    spans = pii.accepted(F.col("spans"), pii.fit(found, "spans"))
+    base = F.filter("spans", lambda s: s["base"])
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == pii.KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(k).alias(f"n_{k}") for k in pii.KINDS],
+        F.sha2(pii.listing(base), 256).alias("base_sha256"),
+        pii.listing(spans).alias("spans"),
+    )
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their 4-word shingles."""
+    return ngram_join.group_similar(read_table(spark, source_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents contain which benchmark items."""
+    documents = read_table(spark, source_dir, "documents")
+    found = spark.createDataFrame([], "doc_id long, item_id long, containment double")
+    for items in decontamination.item_blocks(read_table(spark, source_dir, "benchmark")):
+        pairs = documents.select("doc_id", F.explode(decontamination.contained_items(F.col("text"), items)).alias("leak"))
+        found = found.unionByName(pairs.select("doc_id", "leak.*"))
+    return found

@@ -7,10 +7,12 @@ the same columns. Repeated rows and NULLs pass as the operators define them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import jobs, quality_rules
+from rentscope.llm import decontamination, jobs, mixing, ngram_join, pii, quality_rules
+from rentscope.sources.stage import materialise
+from rentscope.sources.tables import read_table
 
 
 def unused(docs: DataFrame, name: str) -> str:
@@ -31,3 +33,62 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
         .where(~quality_rules.base_failed(stats) & quality_rules.verdict(stats, rules).isNull())
         .drop(name)
     )
+
+
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with a new text, and its length where ``n_chars`` is a column."""
+    out = docs.withColumn("text", text)
+    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Keep one document of each group of similar ones: the one with the smallest
+    id. A repeated row stays once; documents without words all stay."""
+    groups = materialise(ngram_join.group_similar(docs))
+    others = groups.where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    repeated = materialise(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Drop the documents that contain an item of the ``benchmark`` table."""
+    for items in decontamination.item_blocks(read_table(spark, source_dir, "benchmark")):
+        name = unused(docs, "leaks")
+        docs = docs.withColumn(name, decontamination.contained_items(F.col("text"), items))
+        docs = docs.where(F.size(name) == 0).drop(name)
+    return docs
+
+
+def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Replace personal data in the texts with marks such as ``[EMAIL]``. All
+    documents stay; NULL texts stay NULL."""
+    model = pii.fit(pii.candidates(docs.select("text"), "text", "spans"), "spans")
+    name = unused(docs, "spans")
+    found = pii.candidates(docs, "text", name)
+    return with_text(found, pii.redact(F.col("text"), pii.accepted(F.col(name), model))).drop(name)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """The training stream: the documents that the mix takes, once for each time
+    it reads them, with ``position`` (where in the stream a reading starts, in
+    blocks) and ``lap`` (0 for the first reading) added. Where a source's target
+    ends within a document, its text is cut there. Repeated rows have one place
+    between them. Documents without words have none."""
+    key = F.xxhash64("doc_id", "source", "text")
+    sizes = docs.select(key.alias("key"), "source", mixing.word_count(F.col("text")).alias("size"))
+    sizes = materialise(sizes.dropDuplicates(["key"]))
+    pieces = mixing.mix(sizes, materialise(mixing.source_targets(sizes)))
+    key_name, size, taken = (unused(docs, x) for x in ("key", "size", "taken"))
+    position, lap = (unused(docs, x) for x in ("position", "lap"))
+    readings = pieces.where("words > 0").groupBy(F.col("key").alias(key_name), F.col("lap").alias(lap)).agg(
+        F.min("slot").alias(position), F.sum("words").alias(taken), F.max("size").alias(size)
+    )
+    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    start = F.array_join(F.slice(words, 1, F.col(taken).cast("int")), "")
+    joined = docs.withColumn(key_name, key).join(readings, key_name)
+    cut = with_text(joined, F.when(F.col(taken) < F.col(size), start).otherwise(F.col("text")))
+    return cut.select(*docs.columns, position, lap)
