@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from rentscope.sources.stage import materialise
 
-MAX_ROUNDS = 64
-
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) where component is the smallest node id of its
@@ -29,7 +27,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
     labels = materialise(labels.select(F.col("u").alias("node"), "label"))
 
-    for _ in range(MAX_ROUNDS):
+    changed = 1
+    while changed:
         neighbour = both.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u").agg(
             F.min("label").alias("nl")
         )
@@ -44,8 +43,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             F.col("label") != F.col("old")
         ).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels.select("node", F.col("label").alias("component"))
