@@ -5,12 +5,12 @@ or more, and group what links connect. No link is missed.
 2. A set is cut into groups by the range of its shingles' hashes. Two similar
    sets differ in fewer shingles than there are groups, so at least one group
    is the same in both: classes that share no group digest can't be linked.
-3. Classes connected by shared digests are compared with each other through
-   an R-tree over count vectors (how many shingles fall into each of
-   ``DIMENSIONS`` cells). The sum of two vectors' smaller coordinates bounds
-   the sets' overlap; a node's largest coordinates bound it for all below.
-4. Pairs that survive are verified on the sets, unless links already connect
-   them.
+3. Among classes that share a digest, an R-tree over count vectors (how many
+   shingles fall into each of ``DIMENSIONS`` cells) finds those that could be
+   linked. The sum of two vectors' smaller coordinates bounds the sets' overlap;
+   a node's largest coordinates bound it for all below.
+4. What such possible links connect is compared on the sets themselves, again
+   by the tree. A pair that links connect already isn't verified.
 
 Scale: the one large shuffle carries 16 bytes for about a third of all
 shingles. Where many classes hang together, they are compared in blocks of
@@ -20,6 +20,7 @@ square of the number of different near copies in it, never with exact copies.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,7 @@ from rentscope.sources.stage import materialise
 WIDTH = 4
 PERCENT = 85  # similarity, as a whole number so that limits are exact
 DIMENSIONS, FANOUT, BLOCK = 32, 16, 256
+LONGEST = 4096
 _U = np.uint64
 
 
@@ -92,9 +94,8 @@ def signatures(shingles: np.ndarray) -> list[np.ndarray]:
 class CountTree:
     """A packed R-tree over count vectors."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sizes = np.array([len(s) for s in sets])
-        self.points = np.stack([np.bincount((s & _U(DIMENSIONS - 1)).astype(int), minlength=DIMENSIONS) for s in sets])
+    def __init__(self, points: np.ndarray, sizes: np.ndarray):
+        self.points, self.sizes = points, sizes
         self.order = np.lexsort((*self.points.T[:2], self.sizes))
         #: From the leaves up: largest coordinates and smallest set of each node.
         self.levels = [(self.points[self.order], self.sizes[self.order])]
@@ -116,10 +117,27 @@ class CountTree:
         return self.order[nodes]
 
 
+def count_vector(shingles: np.ndarray) -> np.ndarray:
+    return np.bincount((shingles & _U(DIMENSIONS - 1)).astype(np.int64), minlength=DIMENSIONS)
+
+
+def possible_links(tree: CountTree) -> list[tuple[int, int]]:
+    """Enough pairs that the bound allows to connect all that such pairs connect."""
+    root = np.arange(len(tree.sizes))
+    found = []
+    for k in range(len(root)):
+        others = tree.near(k)
+        for other in others[root[others] != root[k]].tolist():
+            if root[other] != root[k]:
+                root[root == root[other]] = root[k]
+                found.append((k, other))
+    return found
+
+
 def links(sets: list[np.ndarray], blocks: np.ndarray) -> list[tuple[int, int]]:
     """Enough linked pairs of ``sets`` to connect all that links connect. With two
     ``blocks``, only pairs across them are compared."""
-    tree = CountTree(sets)
+    tree = CountTree(np.stack([count_vector(s) for s in sets]), np.array([len(s) for s in sets]))
     across = blocks.min() != blocks.max()
     every, dense = np.unique(np.concatenate(sets), return_inverse=True)
     parts = np.split(dense, np.cumsum(tree.sizes)[:-1])
@@ -171,21 +189,72 @@ def _emit_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["set_id", "text"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows in the order of (key, set_id), an edge between the first class of
-    each key and every other."""
-    key = leader = None
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows in the order of (key, set_id), those whose key several classes have,
+    each once."""
+    held = pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 2, names=["key", "set_id"])
+    last = None  # the key before ``held``
     for batch in batches:
-        keys, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        if not len(keys):
+        rows = pa.concat_batches([held, batch.cast(held.schema)])
+        pairs = np.stack([rows.column(0).to_numpy(), rows.column(1).to_numpy()])
+        rows = rows.filter(pa.array(np.concatenate([[True], (pairs[:, 1:] != pairs[:, :-1]).any(0)])[: rows.num_rows]))
+        if rows.num_rows < 2:
+            held = rows
             continue
-        starts = np.concatenate([[True], keys[1:] != keys[:-1]])
-        leaders = ids[np.maximum.accumulate(np.where(starts, np.arange(len(keys)), 0))]
-        if keys[0] == key:
-            leaders[keys == key] = leader
-        key, leader = keys[-1], leaders[-1]
-        edges = np.unique(np.stack([leaders, ids], 1)[leaders != ids], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], names=["src", "dst"])
+        keys = rows.column(0).to_numpy()
+        same = keys[1:] == keys[:-1]
+        keep = np.concatenate([[keys[0] == last], same]) | np.concatenate([same, [False]])
+        yield rows.slice(0, len(keys) - 1).filter(pa.array(keep[:-1]))
+        last, held = keys[-2], rows.slice(len(keys) - 1)
+    if held.num_rows and held.column(0)[0].as_py() == last:
+        yield held
+
+
+def _edges(pairs: list[np.ndarray]) -> pa.RecordBatch:
+    found = np.concatenate([*pairs, np.zeros((0, 2), np.int64)])
+    return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["src", "dst"])
+
+
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows in the order of (key, set_id), possible links between classes with
+    the same key. Past ``LONGEST`` classes a key links all of its classes to its
+    first one: that compares more than needed later on, and misses nothing."""
+    held: list[np.ndarray] | None = None  # key, set_id, size and vector of the last key's rows
+    leader = None  # (key, set_id) of a key that is too long to hold
+    seen: set[bytes] = set()
+
+    def of_run(ids: np.ndarray, sizes: np.ndarray, points: np.ndarray) -> np.ndarray:
+        name = ids.tobytes() if len(ids) < 8 else hashlib.blake2b(ids.tobytes(), digest_size=16).digest()
+        if len(ids) < 2 or name in seen:
+            return np.zeros((0, 2), np.int64)
+        seen.add(name)
+        return ids[np.array(possible_links(CountTree(points, sizes)), np.int64).reshape(-1, 2)]
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        vectors = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.int32).reshape(-1, DIMENSIONS)
+        rows = [batch.column(k).to_numpy() for k in range(3)] + [vectors]
+        if held is not None:
+            rows = [np.concatenate(x) for x in zip(held, rows, strict=True)]
+        keys, ids = rows[0], rows[1]
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        pairs = []
+        for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)], strict=True):
+            if leader and leader[0] == keys[low]:
+                pairs.append(np.stack([np.full(high - low, leader[1]), ids[low:high]], 1))
+                held = None
+            elif high - low > LONGEST:
+                leader = (keys[low], ids[low])
+                pairs.append(np.stack([np.full(high - low, ids[low]), ids[low:high]], 1))
+                held = None
+            elif high == len(keys):
+                held = [x[low:] for x in rows]
+            else:
+                pairs.append(of_run(ids[low:high], rows[2][low:high], rows[3][low:high]))
+        yield _edges(pairs)
+    if held is not None:
+        yield _edges([of_run(*held[1:])])
 
 
 def _compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -196,12 +265,17 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"src": ids[pairs[:, 0]], "dst": ids[pairs[:, 1]]})
 
 
-def link_classes(texts: DataFrame) -> DataFrame:
+def link_classes(texts: DataFrame, vectors: DataFrame) -> DataFrame:
     """Edges (src, dst) between the set ids of linked, unequal ``texts`` (one
-    column), enough of them to connect all that links connect."""
+    column), enough of them to connect all that links connect. ``vectors`` has
+    set_id, n_shingles and counts of each class."""
     rows = texts.mapInArrow(_emit_signatures, "key long, set_id long")
-    shared = rows.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_neighbours, "src long, dst long")
-    near = connected_components(shared.distinct())
+    shared = rows.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_shared, "key long, set_id long")
+    possible = (
+        shared.join(vectors, "set_id").select("key", "set_id", "n_shingles", "counts")
+        .repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_possible, "src long, dst long")
+    )
+    near = connected_components(possible.where("src != dst").distinct())
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     placed = near.join(blocks, "component").select(
         F.col("node").alias("set_id"), "component", "n_blocks",
@@ -225,15 +299,17 @@ def group_similar(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     with nothing. NULL ids are never the smallest unless there is no other."""
     from pyspark.sql.functions import arrow_udf
 
-    @arrow_udf("n_shingles long, set_id long")
+    kind = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.int64()), ("counts", pa.binary())])
+
+    @arrow_udf("n_shingles long, set_id long, counts binary")
     def describe(column: pa.Array) -> pa.Array:
-        sets = [(len(s), set_id(s)) for s in words.shingle_sets(column, WIDTH)]
-        return pa.StructArray.from_arrays(
-            [pa.array([s[k] for s in sets], pa.int64()) for k in range(2)], names=["n_shingles", "set_id"])
+        return pa.array(({"n_shingles": len(s), "set_id": set_id(s), "counts": count_vector(s).astype(np.int32).tobytes()}
+                         for s in words.shingle_sets(column, WIDTH)), kind)
 
     marked = materialise(
         documents.select(F.col(doc_id).alias("doc_id"), describe(F.col(text)).alias("s")).select("doc_id", "s.*"))
-    labels = connected_components(link_classes(documents.select(text))).withColumnRenamed("node", "set_id")
+    vectors = marked.where("set_id IS NOT NULL").select("set_id", "n_shingles", "counts").dropDuplicates(["set_id"])
+    labels = connected_components(link_classes(documents.select(text), vectors)).withColumnRenamed("node", "set_id")
     classes = marked.groupBy("set_id").agg(F.min("doc_id").alias("first"))
     classes = classes.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
