@@ -37,6 +37,7 @@ WIDTH = 4
 PERCENT = 85  # similarity, as a whole number so that limits are exact
 DIMENSIONS, FANOUT, BLOCK = 32, 16, 256
 LONGEST = 4096
+BROADCAST = 500_000  # rows of four numbers
 _U = np.uint64
 
 
@@ -210,9 +211,31 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def _edges(pairs: list[np.ndarray]) -> pa.RecordBatch:
-    found = np.concatenate([*pairs, np.zeros((0, 2), np.int64)])
-    return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["src", "dst"])
+class Forest:
+    """What edges connect, so that a task returns one edge for each node, to the
+    smallest one, instead of every edge that it met."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def root(self, node: int) -> int:
+        path = []
+        while (up := self.above.get(node, node)) != node:
+            path.append(node)
+            node = up
+        for x in path:
+            self.above[x] = node
+        return node
+
+    def connect(self, pairs: np.ndarray) -> None:
+        for a, b in pairs.tolist():
+            a, b = sorted((self.root(a), self.root(b)))
+            self.above[b] = a
+
+    def edges(self) -> pa.RecordBatch:
+        nodes = [x for x in self.above if self.root(x) != x]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([self.root(x) for x in nodes], pa.int64()), pa.array(nodes, pa.int64())], names=["src", "dst"])
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,6 +245,7 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] | None = None  # key, set_id, size and vector of the last key's rows
     leader = None  # (key, set_id) of a key that is too long to hold
     seen: set[bytes] = set()
+    forest = Forest()
 
     def of_run(ids: np.ndarray, sizes: np.ndarray, points: np.ndarray) -> np.ndarray:
         name = ids.tobytes() if len(ids) < 8 else hashlib.blake2b(ids.tobytes(), digest_size=16).digest()
@@ -239,22 +263,21 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = [np.concatenate(x) for x in zip(held, rows, strict=True)]
         keys, ids = rows[0], rows[1]
         cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        pairs = []
         for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)], strict=True):
             if leader and leader[0] == keys[low]:
-                pairs.append(np.stack([np.full(high - low, leader[1]), ids[low:high]], 1))
+                forest.connect(np.stack([np.full(high - low, leader[1]), ids[low:high]], 1))
                 held = None
             elif high - low > LONGEST:
                 leader = (keys[low], ids[low])
-                pairs.append(np.stack([np.full(high - low, ids[low]), ids[low:high]], 1))
+                forest.connect(np.stack([np.full(high - low, ids[low]), ids[low:high]], 1))
                 held = None
             elif high == len(keys):
                 held = [x[low:] for x in rows]
             else:
-                pairs.append(of_run(ids[low:high], rows[2][low:high], rows[3][low:high]))
-        yield _edges(pairs)
+                forest.connect(of_run(ids[low:high], rows[2][low:high], rows[3][low:high]))
     if held is not None:
-        yield _edges([of_run(*held[1:])])
+        forest.connect(of_run(*held[1:]))
+    yield forest.edges()
 
 
 def _compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -275,11 +298,13 @@ def link_classes(texts: DataFrame, vectors: DataFrame) -> DataFrame:
         shared.join(vectors, "set_id").select("key", "set_id", "n_shingles", "counts")
         .repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_possible, "src long, dst long")
     )
-    near = connected_components(possible.where("src != dst").distinct())
+    near = connected_components(possible.distinct())
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     placed = near.join(blocks, "component").select(
         F.col("node").alias("set_id"), "component", "n_blocks",
         F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int").alias("block"))
+    if near.count() <= BROADCAST:  # then texts needn't be shuffled to meet them
+        placed = F.broadcast(placed)
     # Each block meets itself and every other block of its component once.
     meetings = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     return (
