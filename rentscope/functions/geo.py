@@ -32,8 +32,8 @@ def cell_steps(max_m: float, max_abs_lat: float) -> tuple[float, float]:
 
 
 def grid_index(value: Column, step: float) -> Column:
-    """Index of the grid band holding a coordinate."""
-    return F.floor(value / F.lit(step)).cast("long")
+    """Index of the grid band holding a coordinate; NULL for one off the globe."""
+    return F.when(F.abs(value) <= 180, F.floor(value / F.lit(step)).cast("long"))
 
 
 def cell_key(row: Column, col: Column) -> Column:

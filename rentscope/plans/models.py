@@ -46,7 +46,7 @@ def bedrooms_imputation_model(spark: SparkSession, source_dir: str) -> DataFrame
     listings = inputs.listings(spark, source_dir).dropDuplicates(["id"])
     rows = listings.select(
         "id", "room_type", "accommodates",
-        F.round(plain_number("bedrooms")).cast("int").alias("label"),
+        F.round(plain_number("bedrooms")).try_cast("int").alias("label"),
     )
     labelled = rows.where(F.col("label").isNotNull())
     fine = _mode_table(labelled, ["room_type", "accommodates"], "_fine")

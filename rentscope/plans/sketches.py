@@ -22,7 +22,8 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _estimates(table: str, df: DataFrame, columns: dict[str, F.Column]) -> DataFrame:
-    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)).alias(f"_{i}")
+    # Sketches skip empty text, so each value gets a character before it.
+    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), c.cast("string")), HLL_LG_K)).alias(f"_{i}")
                    for i, c in enumerate(columns.values())])
     rows = F.explode(F.array(*[
         F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"),

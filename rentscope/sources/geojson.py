@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentscope.functions.json_text import is_json_object
+
 FEATURE = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
@@ -32,8 +34,8 @@ COLLECTION = T.StructType([
 
 
 def _is_collection(body: F.Column) -> F.Column:
-    doc = F.try_parse_json(body)
-    return F.coalesce(F.try_variant_get(doc, "$.type", "string") == "FeatureCollection", F.lit(False))
+    kind = F.from_json(body, "type string")["type"]
+    return is_json_object(body) & F.coalesce(kind == "FeatureCollection", F.lit(False))
 
 
 def features_from_documents(docs: DataFrame) -> DataFrame:

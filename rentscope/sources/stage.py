@@ -20,6 +20,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.sources.workspace import checkpoint_base
+
 BUCKET = "_bucket"
 DELETED = "_deleted"
 
@@ -39,6 +41,7 @@ def materialise(df: DataFrame) -> DataFrame:
     the checkpoint write from recomputing the plan; the cached copy is
     dropped afterwards. Use it where a plan would otherwise be recomputed
     several times or its lineage grows with each iteration."""
+    checkpoint_base(df.sparkSession)  # names a folder where the session has none
     cached = df.persist()
     saved = cached.checkpoint(eager=True)
     cached.unpersist()

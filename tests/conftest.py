@@ -39,6 +39,7 @@ def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .appName("rentscope-tests")
+        .config("spark.driver.memory", "8g")  # a test reads a document of 130 MiB
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
