@@ -157,10 +157,13 @@ def repair_zipcodes(
 
 def repair_from_cache(listings: DataFrame, cache: DataFrame, junk=JUNK_POSTCODES) -> DataFrame:
     """Repair postcodes with a geocode cache keyed by the exact coordinate
-    texts; points without a usable (found) entry stay NULL."""
+    texts; points without a usable (found) entry stay NULL. Only rows whose
+    class needs a lookup are joined."""
     usable = cache.where(F.col("outcome") == "found").select(
         "latitude", "longitude", F.col("postcode").alias("_found")
     )
     rows = classify(listings, junk).withColumn("zipcode_raw", F.col("zipcode"))
-    joined = rows.join(usable, ["latitude", "longitude"], "left")
+    active = needs_lookup(F.col("zipcode_class")) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    joined = rows.where(active).join(usable, ["latitude", "longitude"], "left").unionByName(
+        rows.where(~active).withColumn("_found", F.lit(None).cast("string")))
     return joined.withColumn("zipcode", repaired_postcode("zipcode_raw", "zipcode_class", "_found"))

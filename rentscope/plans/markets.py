@@ -177,15 +177,22 @@ def pc4_market_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return markets.order_by_income(_side_by_side(lt, st, "pc4"), SHORT_AVG, "pc4")
 
 
+def _district_average(rows: DataFrame, key: str, districts: DataFrame, average: str, count: str) -> DataFrame:
+    """Mean income and rows per district, from sums per postcode, so that a
+    postcode with very many rows meets the gazetteer as one."""
+    sums = rows.groupBy(F.col(key).alias("postcode")).agg(
+        F.sum("income").alias("total"), F.count("income").alias("known"), F.count(F.lit(1)).alias("n"))
+    return sums.join(districts, "postcode").where("district IS NOT NULL").groupBy("district").agg(
+        F.try_divide(F.sum("total"), F.sum("known")).alias(average), F.sum("n").alias(count))
+
+
 def district_market_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both markets per city district, placing listings by the gazetteer
     district of their exact postcode."""
     districts = inputs.centres(spark, source_dir).select("postcode", "district")
-    lt = inputs.long_term_incomes(spark, source_dir).join(
-        districts, F.col(KEY) == F.col("postcode"), "inner")
-    st = inputs.short_term_incomes(spark, source_dir).join(
-        districts, F.col("zipcode") == F.col("postcode"), "inner")
-    return _side_by_side(lt, st, "district")
+    lt = _district_average(inputs.long_term_incomes(spark, source_dir), KEY, districts, LONG_AVG, "n_long_term")
+    st = _district_average(inputs.short_term_incomes(spark, source_dir), "zipcode", districts, SHORT_AVG, "n_short_term")
+    return lt.join(st, "district").select("district", LONG_AVG, SHORT_AVG, "n_long_term", "n_short_term")
 
 
 def rent_per_sqm_by_postcode(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -134,7 +134,7 @@ def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[F.Column], columns: Sequence[str]
 ) -> DataFrame:
     """One row per key: the row that sorts last by ``order`` (a list of
-    columns compared left to right). Runs as one hash aggregation with map-side
+    columns compared left to right). Runs as one aggregation with map-side
     combine, so a key holding many rows does not land whole in one task."""
     row = F.struct(*[F.col(c) for c in columns])
     rank = F.struct(*order)
