@@ -12,6 +12,9 @@ DIGIT_RUN = r"([0-9]+)"
 # such as '1', '1.0', ' 95 ' or '-2.5'. '$1,200.00' and '52,37' are not plain.
 PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 
+# A dot between digits that exactly three digits follow.
+THOUSANDS_DOT = r"(?<=[0-9])\.(?=[0-9]{3}(?![0-9]))"
+
 # Two digit runs separated by anything else, such as '€ 1.250,-' or '12,50'.
 SEVERAL_DIGIT_RUNS = r"[0-9][^0-9]+[0-9]"
 
@@ -31,6 +34,12 @@ def first_number(c: Column | str) -> Column:
     return F.when(run != "", run.try_cast("double"))
 
 
+def grouped_number(c: Column | str) -> Column:
+    """The first number as a double, its thousands dots read as such: '€ 1.250,-'
+    gives 1250 and '€ 650,50' gives 650; NULL when there is no digit."""
+    return first_number(F.regexp_replace(_col(c), THOUSANDS_DOT, ""))
+
+
 def plain_number(c: Column | str) -> Column:
     """The text as a double when it is a plain decimal number, else NULL."""
     c = _col(c)

@@ -27,6 +27,10 @@ def replies(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "geocoder_replies")
 
 
+def geocoder_service(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "geocoder_service")
+
+
 def geo_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "geo_documents")
 

@@ -3,11 +3,11 @@ the audits of the parse."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions import dates
-from rentscope.functions.amounts import first_number, has_several_digit_runs
+from rentscope.functions.amounts import first_number, grouped_number, has_several_digit_runs
 from rentscope.functions.ids import first_element
 from rentscope.functions.postcodes import postcode_area
 from rentscope.operators import cleaning
@@ -96,3 +96,20 @@ def availability_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.groupBy("pc4", F.trunc("start", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_adverts"), F.count_if(F.coalesce(F.col("open"), F.lit(False))).alias("n_open_ended")
     )
+
+
+def rent_growth_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median asking rent per four-digit area and calendar month (UTC), and its
+    change on the same month a year earlier. Thousands dots are read as such
+    here, so that '€ 1.250,-' is a rent of 1250."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("crawledAt") / 86400).cast("int"))
+    rents = inputs.adverts(spark, source_dir).select(
+        postcode_area("postalCode").alias("pc4"), F.trunc(day, "month").alias("month"),
+        grouped_number("rent").alias("rent"),
+    ).dropna()
+    medians = rents.groupBy("pc4", "month").agg(
+        F.count(F.lit(1)).alias("n_rents"), F.median("rent").alias("median_rent"))
+    # An area has one row a month, so its window stays small.
+    months = F.year("month") * 12 + F.month("month")
+    year_before = F.first("median_rent").over(Window.partitionBy("pc4").orderBy(months).rangeBetween(-12, -12))
+    return medians.withColumn("yearly_change", F.try_divide(F.col("median_rent"), year_before) - 1)

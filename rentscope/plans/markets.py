@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.functions.postcodes import canonical_postcode, postcode_area
-from rentscope.operators import cleaning, markets
-from rentscope.operators.income import average_income
+from rentscope.operators import cleaning, geocode, markets, nearby
+from rentscope.operators.income import average_income, with_long_term_income, with_short_term_income
 from rentscope.operators.markets import KEY, LONG_AVG, SHORT_AVG
 from rentscope.plans import inputs
-from rentscope.sources.stage import write_stage
+from rentscope.sources.stage import materialise, write_stage
 from rentscope.sources.workspace import table_location
 
 
@@ -95,9 +95,6 @@ def compare_markets_distinct_rows(spark: SparkSession, source_dir: str) -> DataF
     verbatim and listing rows sharing an id (copies of one listing) each
     contribute a single income, so duplicated exports do not weight the
     averages."""
-    from rentscope.operators import geocode
-    from rentscope.operators.income import with_long_term_income, with_short_term_income
-
     adverts = inputs.adverts(spark, source_dir).dropDuplicates()
     lt = with_long_term_income(cleaning.clean_long_term(adverts))
     listings = inputs.listings(spark, source_dir).dropDuplicates(["id"])
@@ -132,7 +129,7 @@ def market_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rank_gap_by_postcode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each shared postcode's rank in both markets and the difference."""
-    return markets.rank_gap(comparison_rows(spark, source_dir))
+    return markets.rank_gap(materialise(comparison_rows(spark, source_dir)))
 
 
 def income_ratio_by_postcode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,3 +204,24 @@ def rent_per_sqm_by_postcode(spark: SparkSession, source_dir: str) -> DataFrame:
     return counted.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n_adverts"), F.avg(F.col("rent") / F.col("area")).alias("avg_rent_per_sqm")
     )
+
+
+def nearby_rent_for_listings(spark: SparkSession, source_dir: str, radius_m: float = 500.0) -> DataFrame:
+    """Each short-stay listing's nightly income beside the number and mean
+    long-term income of the adverts within ``radius_m`` metres, to judge one home
+    rather than a postcode. Copies of a listing (equal id) count once."""
+    wanted = ("latitude", "longitude", "room_type", "price", "bedrooms")
+    once = inputs.listings(spark, source_dir).groupBy("id").agg(F.min(F.struct(*wanted)).alias("r")).select("id", "r.*")
+    homes = geocode.with_coordinates(with_short_term_income(cleaning.read_listing_numbers(once)))
+    # A place off the globe is no place.
+    known = nearby.on_globe(F.col("_lat"), F.col("_lon"))
+    homes = homes.select("id", F.col("income").alias("short_term_income"),
+                         F.when(known, F.col("_lat")).alias("lat"), F.when(known, F.col("_lon")).alias("lon"))
+    amounts = cleaning.fill_amounts(cleaning.parse_amounts(inputs.adverts(spark, source_dir), cleaning.INCOME_AMOUNTS))
+    adverts = with_long_term_income(amounts).select(
+        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.col("income").alias("value"),
+    ).where(nearby.on_globe(F.col("lat"), F.col("lon")))
+    near = nearby.sums_within(homes.select("lat", "lon").dropna(), adverts, radius_m)
+    return homes.join(near, ["lat", "lon"], "left").select(
+        "id", "short_term_income", F.coalesce("n", F.lit(0)).alias("n_adverts"),
+        (F.col("total") / F.col("n")).alias(LONG_AVG))

@@ -72,6 +72,14 @@ GEOCODER_REPLIES = _struct(
     ("body", S),
 )
 
+GEOCODER_SERVICE = _struct(
+    ("answer_id", L),
+    ("latitude", S),
+    ("longitude", S),
+    ("http_status", I),
+    ("body", S),
+)
+
 POSTCODE_CENTRES = _struct(
     ("postcode", S),
     ("pc4", S),
@@ -88,6 +96,7 @@ TABLE_SCHEMAS = {
     "stay_listings": STAY_LISTINGS,
     "advert_topic": TOPIC_ENVELOPE,
     "geocoder_replies": GEOCODER_REPLIES,
+    "geocoder_service": GEOCODER_SERVICE,
     "postcode_centres": POSTCODE_CENTRES,
     "geo_documents": GEO_DOCUMENTS,
 }
