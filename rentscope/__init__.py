@@ -5,7 +5,7 @@ The package is organised by role:
 * ``rentscope.functions`` - column expressions (amount parsing, postcode rules,
   distances, availability text, geocoder replies).
 * ``rentscope.sources`` - readers and writers for the input tables, stage
-  tables, keyed upsert tables, GeoJSON documents, the advert topic and the
+  tables, keyed tables, GeoJSON documents, the advert topic and the
   document collection.
 * ``rentscope.operators`` - DataFrame-to-DataFrame building blocks (cleaning,
   geocoding, income, market comparison, data checks, sketches, models).

@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 
 from rentscope.functions.postcodes import normalize_postcode
 from rentscope.functions.replies import FAILED, FOUND, reply_outcome, reply_postcode
-from rentscope.sources.stage import read_keyed, table_exists, upsert
+from rentscope.sources.stage import append_stage, record, table_exists
 
 POINT = ("latitude", "longitude")
-CACHE_COLUMNS = ("latitude", "longitude", "postcode", "outcome", "attempts", "chosen_at")
+REPLY_COLUMNS = ("latitude", "longitude", "postcode", "outcome", "requested_at", "request_id")
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -32,8 +32,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 def cache_from_replies(parsed: DataFrame) -> DataFrame:
     """One entry per point: its latest usable reply, else its latest failure.
 
-    The choice is a single hash aggregation (max_by over a ranking struct),
-    so a point asked many times is combined map-side before the shuffle.
+    Replies combine where they are read (max_by over a ranking struct), so a
+    point asked many times does not gather its replies in one task.
     """
     rank = F.struct(
         (F.col("outcome") != FAILED).alias("usable"), F.col("requested_at"), F.col("request_id")
@@ -51,19 +51,10 @@ def cache_from_replies(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _prefer_usable(both: DataFrame) -> DataFrame:
-    """Cache merge rule: per point keep the newest usable entry, or the
-    newest failure when no entry is usable."""
-    rank = F.struct((F.col("outcome") != FAILED).alias("usable"), F.col("chosen_at"), F.col("_incoming"))
-    row = F.struct(*[c for c in CACHE_COLUMNS if c not in POINT], "_deleted")
-    picked = both.groupBy(*POINT).agg(F.max_by(row, rank).alias("r"))
-    return picked.select(*POINT, *[F.col("r")[c].alias(c) for c in CACHE_COLUMNS if c not in POINT],
-                         F.col("r._deleted").alias("_deleted"))
-
-
-def store_cache(entries: DataFrame, path: str, buckets: int = 64) -> DataFrame:
-    """Merge cache entries into the keyed cache table at ``path``."""
-    return upsert(entries.select(*CACHE_COLUMNS), path, POINT, _prefer_usable, buckets)
+def store_replies(parsed: DataFrame, path: str) -> DataFrame:
+    """Add the parsed replies that the table at ``path`` lacks, and return the cache
+    entries of all it holds."""
+    return cache_from_replies(record(parsed.select(*REPLY_COLUMNS), path))
 
 
 def points_needing_call(points: DataFrame, cache: DataFrame) -> DataFrame:
@@ -81,20 +72,20 @@ RESOLVED = T.StructType([
     T.StructField("longitude", T.StringType()),
     T.StructField("postcode", T.StringType()),
     T.StructField("outcome", T.StringType()),
-    T.StructField("attempts", T.LongType()),
-    T.StructField("chosen_at", T.TimestampType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("request_id", T.LongType()),
 ])
 
 
 def resolve_points(
     points: DataFrame,
     resolver: Callable[[str, str], str | None],
-    cache_path: str,
+    replies_path: str,
     partitions: int = 8,
-    buckets: int = 64,
 ) -> DataFrame:
     """Look up points through ``resolver`` (latitude text, longitude text ->
-    postcode or None) and merge the answers into the cache at ``cache_path``.
+    postcode or None), add the answers to the replies at ``replies_path`` and return
+    the cache entries of all of them.
 
     Only distinct points without a usable cache entry are sent. The number of
     partitions bounds how many calls run at once; an exception counts as a
@@ -103,8 +94,8 @@ def resolve_points(
     """
     spark = points.sparkSession
     todo = points.select(*POINT).distinct()
-    if table_exists(spark, cache_path):
-        todo = points_needing_call(todo, read_keyed(spark, cache_path)).select(*POINT)
+    if table_exists(spark, replies_path):
+        todo = points_needing_call(todo, cache_from_replies(spark.read.parquet(replies_path))).select(*POINT)
 
     def call(batches):
         for pdf in batches:
@@ -116,9 +107,9 @@ def resolve_points(
                     outcome = FOUND if pc else "not_found"
                 except Exception:
                     pc, outcome = None, FAILED
-                out.append((lat, lon, pc, outcome, 1, now))
-            yield pd.DataFrame(out, columns=list(CACHE_COLUMNS))
+                out.append((lat, lon, pc, outcome, now, None))
+            yield pd.DataFrame(out, columns=list(REPLY_COLUMNS)).astype({"request_id": "Int64"})
 
     answers = todo.repartition(partitions, *POINT).mapInPandas(call, RESOLVED)
-    answers = answers.withColumn("postcode", normalize_postcode("postcode"))
-    return store_cache(answers, cache_path, buckets)
+    append_stage(answers, replies_path)
+    return cache_from_replies(spark.read.parquet(replies_path))

@@ -11,8 +11,9 @@ from rentscope.operators.components import connected_components
 from rentscope.plans import inputs
 from rentscope.sources import documents
 from rentscope.sources.schemas import ROOM_ADVERTS
-from rentscope.sources.stage import upsert, write_stage
+from rentscope.sources.stage import record, write_stage
 from rentscope.sources.workspace import table_location
+from rentscope.streaming.current import stream_latest_adverts, withdrawn_adverts
 
 RECRAWL_FIELDS = ("postalCode", "rent", "additionalCostsRaw", "registrationCost", "deposit", "areaSqm",
                   "matchCapacity", "availability", "crawledAt")
@@ -25,7 +26,7 @@ def _crawl_rank(ts: str = "crawledAt") -> F.Column:
 
 def current_adverts(adverts: DataFrame) -> DataFrame:
     """One row per advert id: its latest crawl, the crawl count and the first
-    crawl time (one hash aggregation, combined map-side)."""
+    crawl time."""
     rows = adverts.withColumn("_id", first_element("_id")).where(F.col("_id").isNotNull())
     picked = rows.groupBy("_id").agg(
         F.max_by(F.struct(*RECRAWL_FIELDS), _crawl_rank()).alias("r"),
@@ -35,38 +36,17 @@ def current_adverts(adverts: DataFrame) -> DataFrame:
     return picked.select("_id", *[F.col("r")[c].alias(c) for c in RECRAWL_FIELDS], "crawls", "first_crawled_at")
 
 
-def _merge_crawls(both: DataFrame) -> DataFrame:
-    """Merge rule of the current-adverts table: a newer (or equally new)
-    crawl replaces the stored row. Crawl counts add up only when every
-    incoming crawl is later than the stored latest one; otherwise the
-    incoming rows restate history already counted (a re-run)."""
-    fields = [*RECRAWL_FIELDS, "crawls", "first_crawled_at", "_deleted"]
-    row = F.struct(*fields)
-    g = both.groupBy("_id").agg(
-        F.max_by(row, F.struct(F.col("crawledAt").isNotNull(), F.col("crawledAt"), F.col("_incoming"))).alias("w"),
-        F.first(F.when(~F.col("_incoming"), row), ignorenulls=True).alias("old"),
-        F.first(F.when(F.col("_incoming"), row), ignorenulls=True).alias("new"),
-    )
-    old, new = F.col("old"), F.col("new")
-    fresh = new["first_crawled_at"] > old["crawledAt"]
-    crawls = (
-        F.when(old.isNull(), new["crawls"])
-        .when(new.isNull(), old["crawls"])
-        .when(F.coalesce(fresh, F.lit(False)), old["crawls"] + new["crawls"])
-        .otherwise(F.greatest(old["crawls"], new["crawls"]))
-    )
-    first = F.least(old["first_crawled_at"], new["first_crawled_at"])
-    return g.select(
-        "_id", *[F.col("w")[c].alias(c) for c in RECRAWL_FIELDS],
-        crawls.alias("crawls"), first.alias("first_crawled_at"), F.col("w._deleted").alias("_deleted"),
-    )
+def merge_crawls(adverts: DataFrame, path: str) -> DataFrame:
+    """Add the crawls that the table at ``path`` lacks, and return the current state
+    of every advert over all of them."""
+    crawls = adverts.select("_id", *RECRAWL_FIELDS)
+    return current_adverts(record(crawls, path))
 
 
 def merge_advert_recrawls(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge all crawls into the current-adverts table: one row per advert id
-    with its latest crawl; new ids are inserted, newer crawls replace rows."""
-    merged = current_adverts(inputs.adverts(spark, source_dir))
-    return upsert(merged, table_location(spark, source_dir, "current_adverts"), ["_id"], _merge_crawls)
+    """One row per advert id with its latest crawl, over all crawls seen so far;
+    input that restates earlier crawls changes nothing."""
+    return merge_crawls(inputs.adverts(spark, source_dir), table_location(spark, source_dir, "advert_crawls"))
 
 
 def export_advert_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,3 +75,25 @@ def advert_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return comps.join(sizes, "component").select(
         F.col("node").alias("advert_id"), F.col("component").alias("group_id"), "group_size"
     )
+
+
+def reconcile_advert_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which adverts the batch export and the topic share, which only one of them
+    has, which the topic has withdrawn, and which fields differ."""
+    batch = merge_advert_recrawls(spark, source_dir).withColumnRenamed("_id", "advert_id").alias("b")
+    stream = stream_latest_adverts(spark, source_dir).alias("s")
+    withdrawn = withdrawn_adverts(spark, source_dir).withColumn("withdrawn", F.lit(True))
+    fields = [c for c in RECRAWL_FIELDS if c != "crawledAt"]
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"b.{c}").eqNullSafe(F.col(f"s.{c}")), F.lit(c)) for c in fields]))
+    on_batch, on_stream = F.col("b.crawls").isNotNull(), F.col("s.offset").isNotNull()
+    sides = batch.join(stream, "advert_id", "full_outer").select(
+        "advert_id", on_batch.alias("on_batch"), on_stream.alias("on_stream"),
+        F.when(on_batch & on_stream, differing).alias("changed_fields"))
+    status = (
+        F.when(~F.col("on_batch"), "stream_only")
+        .when(~F.col("on_stream"), F.when(F.col("withdrawn"), "withdrawn").otherwise("batch_only"))
+        .when(F.size("changed_fields") == 0, "same")
+        .otherwise("changed")
+    )
+    return sides.join(withdrawn, "advert_id", "left").select("advert_id", status.alias("status"), "changed_fields")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import geocode, shapes
+from rentscope.operators.markets import KEY, LONG_AVG, SHORT_AVG
 from rentscope.plans import inputs
+from rentscope.plans.markets import market_coverage
 from rentscope.sources import geojson
 from rentscope.sources.stage import write_stage
 from rentscope.sources.workspace import table_location
@@ -131,3 +133,24 @@ def advert_district_placement(spark: SparkSession, source_dir: str) -> DataFrame
                     F.col("shape_district") == F.col("postcode_district"))
     return both.select("_id", "postalCode", "latitude", "longitude", "shape_district", "postcode_district",
                        agrees.alias("agrees"))
+
+
+def market_map_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The market comparison as a map layer: every postcode shape as a GeoJSON
+    feature that carries both markets' average incomes beside its own properties.
+    The layer is written as GeoJSON files too, for map tools to open."""
+    texts = geojson.feature_texts(inputs.geo_documents(spark, source_dir)).where(F.col("layer") == "pc6")
+    texts = texts.withColumn("postcode", F.from_json("properties", "map<string,string>")["postcode"])
+    markets = market_coverage(spark, source_dir).withColumnRenamed(KEY, "postcode")
+    placed = texts.join(markets, "postcode", "left").withColumn("coverage", F.coalesce("coverage", F.lit("none")))
+    # Both are JSON objects; the second is never empty.
+    own = F.regexp_replace(F.coalesce("properties", F.lit("{}")), r"\}\z", "")
+    added = F.to_json(F.struct(LONG_AVG, SHORT_AVG, "coverage"), {"ignoreNullFields": "false"})
+    properties = F.concat(own, F.when(own != "{", ",").otherwise(""), F.substring(added, 2, 1 << 30))
+    feature = F.concat(F.lit('{"type":"Feature","geometry":'), F.coalesce("geometry", F.lit("null")),
+                       F.lit(',"properties":'), properties, F.lit("}"))
+    layer = write_stage(
+        placed.select("doc_id", "feature_index", "postcode", LONG_AVG, SHORT_AVG, "coverage", feature.alias("feature")),
+        table_location(spark, source_dir, "market_map_layer"))
+    geojson.write_features(layer, "feature", table_location(spark, source_dir, "market_map_layer_geojson"))
+    return layer

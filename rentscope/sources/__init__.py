@@ -1,2 +1,2 @@
-"""Readers and writers: input tables, stage tables, keyed upsert tables,
+"""Readers and writers: input tables, stage tables, keyed tables,
 GeoJSON documents, the advert topic and the document collection."""

@@ -11,9 +11,8 @@ collection unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rentscope.sources.stage import upsert
+from rentscope.sources.stage import ChangeTable
 
 # Connector options that turn a write into a replace-or-insert keyed by _id.
 UPSERT_OPTIONS = {"operationType": "replace", "upsertDocument": "true", "idFieldList": "_id"}
@@ -24,15 +23,14 @@ def write_documents(df: DataFrame, fmt: str, options: dict[str, str]) -> None:
     df.write.format(fmt).options(**{**UPSERT_OPTIONS, **options}).mode("append").save()
 
 
-def _newest_wins(both: DataFrame) -> DataFrame:
-    """Per _id keep the row with the latest crawledAt (NULL earliest); on a
-    tie the incoming row replaces the stored one."""
-    cols = [c for c in both.columns if c not in ("_id", "_incoming")]
-    rank = F.struct(F.col("crawledAt").isNotNull(), F.col("crawledAt"), F.col("_incoming"))
-    picked = both.groupBy("_id").agg(F.max_by(F.struct(*cols), rank).alias("r"))
-    return picked.select("_id", *[F.col("r")[c].alias(c) for c in cols])
+def document_table(path: str) -> ChangeTable:
+    """The collection at ``path``: per ``_id`` the document crawled last (no time
+    counts as earliest), on a tie the one stored last."""
+    return ChangeTable(path, ("_id",), ("crawledAt IS NOT NULL", "crawledAt"))
 
 
-def store_documents(df: DataFrame, path: str, buckets: int = 64) -> DataFrame:
+def store_documents(df: DataFrame, path: str) -> DataFrame:
     """Replace-or-insert rows into the Parquet-backed collection at ``path``."""
-    return upsert(df, path, ["_id"], _newest_wins, buckets)
+    table = document_table(path)
+    table.add(df)
+    return table.rows(df.sparkSession)

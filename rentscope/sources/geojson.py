@@ -13,6 +13,7 @@ per line) so that parsing spreads over the cluster.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +55,31 @@ def features_from_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def feature_texts(docs: DataFrame) -> DataFrame:
+    """One row per feature with its ``geometry`` and ``properties`` as the JSON
+    text they have in the document: doc_id, layer, feature_index."""
+    texts = docs.where(_is_collection(F.col("body"))).select(
+        "doc_id", "layer", F.from_json("body", "features array<struct<geometry: string, properties: string>>").alias("c"))
+    return texts.select("doc_id", "layer", F.posexplode("c.features").alias("feature_index", "f")).select(
+        "doc_id", "layer", "feature_index", "f.geometry", "f.properties")
+
+
+def write_features(features: DataFrame, column: str, path: str) -> None:
+    """Write a text column of GeoJSON features as one or more GeoJSON files in
+    ``path``, replacing it. Each task streams its rows into a FeatureCollection of
+    its own, so a layer of any size is written in parallel."""
+    def collection(batches):
+        start = '{"type": "FeatureCollection", "features": ['
+        for batch in batches:
+            for text in batch[0].to_pylist():
+                yield pa.record_batch([[start + text]], ["value"])
+                start = ","
+        if start == ",":
+            yield pa.record_batch([["]}"]], ["value"])
+
+    features.select(column).mapInArrow(collection, "value string").write.mode("overwrite").text(path)
+
+
 def unreadable_documents(docs: DataFrame) -> DataFrame:
     """Documents that are not a valid FeatureCollection."""
     return docs.where(~_is_collection(F.col("body"))).select("doc_id", "layer")

@@ -4,25 +4,26 @@
 it, so later steps start from the written files instead of recomputing the
 plan that produced them.
 
-``upsert`` merges rows into a keyed table without a table format: rows are
-hash-bucketed on the key, and only the buckets an update touches are read
-and rewritten, through dynamic partition overwrite. With a table format
-such as Delta Lake or Iceberg on the classpath, ``MERGE INTO`` does the same
-job; this form needs nothing beyond Parquet. Deleted keys stay as
-tombstones (``_deleted``) so that a bucket that becomes empty is still
-replaced; ``read_keyed`` hides them.
+A ``ChangeTable`` keeps one row per key without a table format: every batch
+appends its changes as a partition of its own, and reading picks each key's
+highest-ranked change. No batch touches what an earlier one wrote, and a batch
+that runs again replaces only its own partition, so neither a lost executor nor a
+replayed micro-batch can harm stored rows. ``compact`` copies the current rows to
+a fresh folder when many batches have piled up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.sources.workspace import checkpoint_base
 
-BUCKET = "_bucket"
+BATCH = "_batch"
 DELETED = "_deleted"
 
 
@@ -66,76 +67,80 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def write_batch(df: DataFrame, path: str, batch: int) -> None:
+    """Write ``df`` as the partition ``batch`` of the table at ``path``; a batch that
+    runs again replaces its own earlier output instead of adding to it."""
+    (
+        df.withColumn(BATCH, F.lit(batch).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(path)
+    )
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The live rows of a keyed table (tombstones and bucket column hidden)."""
-    df = spark.read.parquet(path)
-    return df.where(~F.col(DELETED)).drop(BUCKET, DELETED)
+def run_number() -> int:
+    """A batch number for a job's run: later runs get higher ones."""
+    return time.time_ns()
 
 
-def upsert(
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    buckets: int = 64,
-) -> DataFrame:
-    """Merge ``updates`` into the keyed table at ``path``.
-
-    ``combine`` receives the union of the stored rows of every touched bucket
-    (column ``_incoming`` false) and the updates (``_incoming`` true), both with
-    a boolean ``_deleted`` column, and must return one row per key with the
-    table's columns and ``_deleted``; a key with only a stored row must come
-    back unchanged. Only buckets holding an update are read and rewritten.
-    The set of touched buckets is at most ``buckets`` rows, so it is always
-    broadcast. Returns a reader of the live rows; like any file reader it
-    lists the table's files when created, so read the table again after a
-    later upsert.
-    """
-    spark = updates.sparkSession
-    if DELETED not in updates.columns:
-        updates = updates.withColumn(DELETED, F.lit(False))
-    incoming = updates.withColumn("_incoming", F.lit(True))
+@dataclass(frozen=True)
+class ChangeTable:
+    """A table at ``path`` with one current row per ``keys``: the change with the
+    highest ``rank`` (SQL expressions compared in turn), then of the latest batch.
+    A change whose ``_deleted`` is true removes its key."""
+
+    path: str
+    keys: tuple[str, ...]
+    rank: tuple[str, ...] = ()
+
+    def add(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Append ``changes`` as one batch (a micro-batch's id, or a new run)."""
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        write_batch(changes, self.path, run_number() if batch is None else batch)
+
+    def exists(self, spark: SparkSession) -> bool:
+        return table_exists(spark, self.path)
+
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """Every stored change, with ``_deleted`` and ``_batch``."""
+        return spark.read.parquet(self.path)
+
+    def latest(self, changes: DataFrame) -> DataFrame:
+        """The winning change of each key, deletions included."""
+        order = [*[F.expr(e) for e in self.rank], F.col(BATCH)]
+        others = [c for c in changes.columns if c not in self.keys]
+        return latest_per_key(changes, self.keys, order, others).select(*changes.columns)
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The current rows."""
+        return self.latest(self.changes(spark)).where(~F.col(DELETED)).drop(DELETED, BATCH)
+
+    def compact(self, spark: SparkSession, path: str) -> ChangeTable:
+        """Copy each key's winning change, deletions included, to a table in the new
+        folder ``path``; the old one stays for whoever still reads it."""
+        self.latest(self.changes(spark)).write.partitionBy(BATCH).parquet(path)
+        return ChangeTable(path, self.keys, self.rank)
+
+
+def record(rows: DataFrame, path: str) -> DataFrame:
+    """Append to the table at ``path`` the ``rows`` it lacks, and return all it
+    holds. Repeated rows count: of a row given three times and stored twice, one is
+    added. Input that restates earlier input, wholly or in part, adds only the rest."""
+    spark = rows.sparkSession
     if table_exists(spark, path):
-        existing = spark.read.parquet(path)
-        # The updates feed both the touched-bucket list and the merge; compute
-        # them once, so a costly or side-effecting source (a service call) runs
-        # once and both uses see the same rows.
-        incoming = materialise(incoming)
-        touched = incoming.select(bucket_of(keys, buckets).alias(BUCKET)).distinct()
-        # Every stored row of a touched bucket goes through ``combine``: the
-        # bucket is rewritten whole, so untouched keys must be carried over.
-        existing = (
-            existing.join(F.broadcast(touched), BUCKET, "left_semi")
-            .drop(BUCKET)
-            .withColumn("_incoming", F.lit(False))
-        )
-        both = existing.unionByName(incoming.select(*existing.columns))
-    else:
-        both = incoming
-    # One task writes each bucket, so a bucket is one file per upsert.
-    merged = combine(both).withColumn(BUCKET, bucket_of(keys, buckets)).repartition(buckets, BUCKET)
-    # Dynamic partition overwrite writes the new buckets to a staging folder
-    # and swaps them in only when the whole job commits, so the stored
-    # buckets this plan reads stay intact while any task (or retry) runs.
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-    return read_keyed(spark, path)
+        rows = rows.exceptAll(spark.read.parquet(path))
+    append_stage(rows, path)
+    return spark.read.parquet(path)
 
 
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[F.Column], columns: Sequence[str]
 ) -> DataFrame:
     """One row per key: the row that sorts last by ``order`` (a list of
-    columns compared left to right). Runs as one aggregation with map-side
-    combine, so a key holding many rows does not land whole in one task."""
+    columns compared left to right). Rows combine where they are read, so a key
+    holding many rows does not land whole in one task."""
     row = F.struct(*[F.col(c) for c in columns])
     rank = F.struct(*order)
     picked = df.groupBy(*keys).agg(F.max_by(row, rank).alias("_row"))

@@ -3,8 +3,8 @@
 Every job reads the topic as a stream, keeps its progress in a checkpoint
 under the session's shared checkpoint folder and writes through a sink that
 makes a replayed micro-batch harmless: the Parquet file sink (its commit log
-makes appends exactly-once), Spark's state stores, or ``foreachBatch``
-upserts keyed so that applying a batch twice gives the same table. A job can
+makes appends exactly-once), Spark's state stores, or ``foreachBatch`` writes of
+which each batch fills, or refills, a partition of its own. A job can
 be stopped at any point and restarted from its checkpoint without losing or
 repeating a record.
 """

@@ -3,36 +3,23 @@ arrivals per partition and running rent averages per postcode."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rentscope.functions.amounts import first_number
-from rentscope.sources.stage import read_keyed, table_exists, upsert
+from rentscope.sources.stage import BATCH, ChangeTable, materialise, table_exists, write_batch
 from rentscope.sources.topic import decode_payload, key_text
 from rentscope.sources.workspace import checkpoint_location, table_location
 from rentscope.streaming.runner import read_or_empty, run, topic_stream
 
 
-def _replace_with_incoming(keys: list[str]):
-    """Merge rule for result tables fed by update-mode aggregations: every
-    emitted row is the group's new running total and replaces the old one."""
-
-    def combine(both: DataFrame) -> DataFrame:
-        cols = [c for c in both.columns if c not in (*keys, "_incoming")]
-        picked = both.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_incoming")).alias("r"))
-        return picked.select(*keys, *[F.col("r")[c].alias(c) for c in cols])
-
-    return combine
-
-
-def _upsert_sink(path: str, keys: list[str]):
-    combine = _replace_with_incoming(keys)
-    return lambda batch, _: upsert(batch, path, keys, combine, buckets=16)
+def follow_totals(totals: DataFrame, path: str, key: str, checkpoint: str) -> ChangeTable:
+    """Keep the running totals that an aggregated stream emits, one row per ``key``:
+    every total replaces the one of an earlier batch."""
+    table = ChangeTable(path, (key,))
+    run(totals.writeStream.outputMode("update").foreachBatch(table.add), checkpoint)
+    return table
 
 
 HOURLY = T.StructType([
@@ -84,14 +71,13 @@ def stream_hourly_advert_counts(spark: SparkSession, source_dir: str,
     counts_path = table_location(spark, source_dir, "hourly_counts/records")
     keys_path = table_location(spark, source_dir, "hourly_counts/keys")
     counts, keys = hourly_counts(topic_stream(spark, source_dir), allowed_lateness)
-    run(counts.writeStream.outputMode("update").foreachBatch(_upsert_sink(counts_path, ["window_start"])),
-        checkpoint_location(spark, source_dir, "hourly_counts_records"))
-    run(keys.writeStream.outputMode("update").foreachBatch(_upsert_sink(keys_path, ["window_start"])),
-        checkpoint_location(spark, source_dir, "hourly_counts_keys"))
-    if not table_exists(spark, counts_path):
+    hours = follow_totals(counts, counts_path, "window_start",
+                          checkpoint_location(spark, source_dir, "hourly_counts_records"))
+    distinct = follow_totals(keys, keys_path, "window_start",
+                             checkpoint_location(spark, source_dir, "hourly_counts_keys"))
+    if not hours.exists(spark):
         return spark.createDataFrame([], HOURLY)
-    keys_table = read_keyed(spark, keys_path) if table_exists(spark, keys_path) else None
-    return hourly_result(read_keyed(spark, counts_path), keys_table)
+    return hourly_result(hours.rows(spark), distinct.rows(spark) if distinct.exists(spark) else None)
 
 
 def hourly_result(counts: DataFrame, keys: DataFrame | None) -> DataFrame:
@@ -112,40 +98,42 @@ LATE = T.StructType([
     T.StructField("ts_us", T.LongType()),
     T.StructField("max_us", T.LongType()),
 ])
-LATE_STATE = T.StructType([T.StructField("max_us", T.LongType())])
 HOUR_US = 3_600_000_000
-
-
-def late_arrivals(records: DataFrame) -> DataFrame:
-    """Records more than an hour behind an earlier record of their partition.
-
-    State per partition is one number. Records of a partition in one
-    micro-batch are handled by one task, so the source's per-trigger limit
-    (``maxOffsetsPerTrigger`` for Kafka) bounds that task's work. The state
-    function is a closure so that it ships to Python workers by value.
-    """
-    def track_partition(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Walk this partition's records in offset order with the greatest
-        # create time seen so far (kept in state across micro-batches) and
-        # emit the records more than an hour behind it.
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
-        seen = state.get[0] if state.exists else None
-        ts = rows["ts_us"].astype("int64")
-        before = ts.cummax().shift(1)
-        if seen is not None:
-            before = before.fillna(seen).clip(lower=seen)
-        late = rows[(before - ts) > HOUR_US].copy()
-        late["max_us"] = before[late.index].astype("int64")
-        top = int(ts.max()) if seen is None else max(int(ts.max()), int(seen))
-        state.update((top,))
-        yield late[["partition", "offset", "key_id", "ts_us", "max_us"]]
-
-    rows = records.select("partition", "offset", key_text("key").alias("key_id"),
-                          F.unix_micros("timestamp").alias("ts_us"))
-    late = rows.groupBy("partition").applyInPandasWithState(
-        track_partition, LATE, LATE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return late
+# Offsets one task walks through.
+BLOCK = 100_000
+
+
+def late_records(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``records`` (partition, offset, key_id, ts_us) more than an hour behind a
+    record before them in their partition. ``earlier`` has the greatest ``ts_us`` of each
+    partition's records before these. Partitions are cut into blocks of offsets, so
+    that a busy one spreads over many tasks; blocks meet in one row each."""
+    rows = records.withColumn("block", F.floor(F.col("offset") / BLOCK))
+    tops = rows.groupBy("partition", "block").agg(F.max("ts_us").alias("top")).unionByName(
+        earlier.select("partition", F.lit(-1).cast("long").alias("block"), F.col("ts_us").alias("top")))
+    blocks = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.select("partition", "block", F.max("top").over(blocks).alias("before"))
+    within = Window.partitionBy("partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.join(tops, ["partition", "block"]).withColumn(
+        "max_us", F.greatest("before", F.max("ts_us").over(within)))
+    return seen.where(F.col("max_us") - F.col("ts_us") > HOUR_US).select(*LATE.fieldNames())
+
+
+def follow_late_arrivals(records: DataFrame, path: str, checkpoint: str) -> None:
+    """Write the late records of a stream of topic records below ``path``, with the
+    greatest create time of each partition and batch, which later batches start from."""
+    def each_batch(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        rows = materialise(batch.select("partition", "offset", key_text("key").alias("key_id"),
+                                        F.unix_micros("timestamp").alias("ts_us")))
+        earlier = rows.where(F.lit(False))
+        if table_exists(spark, f"{path}/tops"):
+            earlier = spark.read.parquet(f"{path}/tops").where(F.col(BATCH) < number)
+        write_batch(late_records(rows, earlier.groupBy("partition").agg(F.max("ts_us").alias("ts_us"))),
+                    f"{path}/late", number)
+        write_batch(rows.groupBy("partition").agg(F.max("ts_us").alias("ts_us")), f"{path}/tops", number)
+
+    run(records.writeStream.foreachBatch(each_batch), checkpoint)
 
 
 def _late_view(late: DataFrame) -> DataFrame:
@@ -161,10 +149,8 @@ def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report topic records that arrived more than an hour behind records
     written before them in their partition."""
     path = table_location(spark, source_dir, "late_arrivals")
-    writer = late_arrivals(topic_stream(spark, source_dir)).writeStream.format("parquet") \
-        .outputMode("append").option("path", path)
-    run(writer, checkpoint_location(spark, source_dir, "late_arrivals"))
-    return _late_view(read_or_empty(spark, path, LATE))
+    follow_late_arrivals(topic_stream(spark, source_dir), path, checkpoint_location(spark, source_dir, "late_arrivals"))
+    return _late_view(read_or_empty(spark, f"{path}/late", LATE))
 
 
 RENT_AVERAGES = T.StructType([
@@ -196,8 +182,8 @@ def stream_postcode_rent_averages(spark: SparkSession, source_dir: str,
     de-duplication state."""
     averages = postcode_rent_averages(topic_stream(spark, source_dir), retry_window)
     path = table_location(spark, source_dir, "postcode_rent_averages")
-    run(averages.writeStream.outputMode("update").foreachBatch(_upsert_sink(path, ["postalCode"])),
-        checkpoint_location(spark, source_dir, "postcode_rent_averages"))
-    if not table_exists(spark, path):
+    table = follow_totals(averages, path, "postalCode",
+                          checkpoint_location(spark, source_dir, "postcode_rent_averages"))
+    if not table.exists(spark):
         return spark.createDataFrame([], RENT_AVERAGES)
-    return read_keyed(spark, path).select(*RENT_AVERAGES.fieldNames())
+    return table.rows(spark).select(*RENT_AVERAGES.fieldNames())

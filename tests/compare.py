@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 
 TABLES = ("room_adverts", "stay_listings", "postcode_centres", "geocoder_replies",
-          "geo_documents", "advert_topic")
+          "geo_documents", "advert_topic", "geocoder_service")
 
 
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rentscope.functions.ids import first_element
 from rentscope.functions.udfs import register_resolver, vectorised
 from rentscope.operators.replies import resolve_points
-from rentscope.sources.stage import read_keyed
 
 
 def grid_resolver(lat: str, lon: str):
@@ -58,6 +57,7 @@ def test_resolve_points_asks_only_uncached_points(spark, small, scratch_dir):
     second = resolve_points(points, counting, cache, partitions=4)
     assert calls.value == failed_before
     assert second.count() == n_points
-    found = read_keyed(spark, cache).where("outcome = 'found'").first()
+    assert {r.attempts for r in second.where("outcome = 'failed'").collect()} == {2}
+    found = second.where("outcome = 'found'").first()
     assert found.postcode == found.postcode.replace(" ", "")
     assert second.where(F.col("outcome") == "found").count() == found_before

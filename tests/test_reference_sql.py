@@ -14,7 +14,7 @@ from rentscope.plans.reference import available, reference_sql
 
 MODULES = [
     "rentscope.plans.markets", "rentscope.plans.long_term", "rentscope.plans.short_term",
-    "rentscope.plans.geocoding", "rentscope.plans.checks", "rentscope.plans.topic",
+    "rentscope.plans.geocoding", "rentscope.plans.checks", "rentscope.plans.topic", "rentscope.plans.adverts",
     "rentscope.streaming.landing", "rentscope.streaming.current", "rentscope.streaming.windows",
 ]
 

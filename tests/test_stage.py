@@ -1,20 +1,15 @@
-"""Stage tables, keyed upserts and the document collection."""
+"""Stage tables, keyed tables and the document collection."""
 
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
 
-from rentscope.sources.documents import store_documents
-from rentscope.sources.stage import read_keyed, upsert, write_stage
-
-
-def _replace(both):
-    cols = [c for c in both.columns if c not in ("k", "_incoming")]
-    picked = both.groupBy("k").agg(F.max_by(F.struct(*cols), F.col("_incoming")).alias("r"))
-    return picked.select("k", *[F.col("r")[c].alias(c) for c in cols])
+from rentscope.sources.documents import document_table, store_documents
+from rentscope.sources.stage import ChangeTable, write_stage
 
 
 def test_write_stage_replaces(spark, scratch_dir):
@@ -23,17 +18,21 @@ def test_write_stage_replaces(spark, scratch_dir):
     assert write_stage(spark.range(3), path).count() == 3
 
 
-def test_upsert_inserts_replaces_deletes_and_keeps_untouched(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "keyed")
-    first = spark.createDataFrame([(i, f"v{i}") for i in range(100)], "k long, v string")
-    upsert(first, path, ["k"], _replace, buckets=4)
+def test_changes_insert_replace_delete_and_replay(spark, scratch_dir):
+    table = ChangeTable(os.path.join(scratch_dir, "keyed"), ("k",))
+    table.add(spark.createDataFrame([(i, f"v{i}") for i in range(100)], "k long, v string"), 1)
+    files = set(glob.glob(f"{table.path}/_batch=1/*"))
     change = spark.createDataFrame([(1, "new", False), (2, None, True), (500, "added", False)],
                                    "k long, v string, _deleted boolean")
-    table = upsert(change, path, ["k"], _replace, buckets=4)
-    rows = {r.k: r.v for r in table.collect()}
+    table.add(change, 2)
+    rows = {r.k: r.v for r in table.rows(spark).collect()}
     assert len(rows) == 100 and rows[1] == "new" and 2 not in rows and rows[500] == "added" and rows[3] == "v3"
-    again = upsert(change, path, ["k"], _replace, buckets=4)
-    assert {r.k: r.v for r in again.collect()} == rows
+    table.add(change, 2)
+    assert {r.k: r.v for r in table.rows(spark).collect()} == rows
+    assert table.changes(spark).count() == 103
+    assert set(glob.glob(f"{table.path}/_batch=1/*")) == files, "stored batches stay as they are"
+    small = table.compact(spark, os.path.join(scratch_dir, "compact"))
+    assert {r.k: r.v for r in small.rows(spark).collect()} == rows and small.changes(spark).count() == 101
 
 
 def test_document_collection_is_keyed_by_id(spark, scratch_dir):
@@ -67,4 +66,18 @@ def test_export_counts_skipped_rows(spark, odd):
     assert docs.count() == raw.select(F.get("_id", 0).alias("i")).where("i IS NOT NULL").distinct().count()
     skipped = spark.read.parquet(table_location(spark, odd, "document_export_report")).first()[0]
     assert skipped == raw.where(F.get("_id", 0).isNull()).count()
-    assert read_keyed(spark, table_location(spark, odd, "advert_documents")).count() == docs.count()
+    assert document_table(table_location(spark, odd, "advert_documents")).rows(spark).count() == docs.count()
+
+
+def test_partly_repeated_crawls_count_once(spark, scratch_dir):
+    from rentscope.plans.adverts import RECRAWL_FIELDS, merge_crawls
+
+    def crawls(*days):
+        rows = [(["a"], *[f"{c}{d}" for c in RECRAWL_FIELDS[:-1]], dt.datetime(2024, 1, d)) for d in days]
+        return spark.createDataFrame(rows, "_id array<string>, " + ", ".join(
+            f"{c} {'timestamp' if c == 'crawledAt' else 'string'}" for c in RECRAWL_FIELDS))
+
+    path = os.path.join(scratch_dir, "crawls")
+    merge_crawls(crawls(1, 2, 2), path)
+    row = merge_crawls(crawls(2, 2, 4, 3), path).first()
+    assert (row.crawls, row.rent, row.first_crawled_at) == (5, "rent4", dt.datetime(2024, 1, 1))

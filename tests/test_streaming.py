@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import duckdb_rows, same_rows
 from rentscope.plans.reference import reference_sql
+from rentscope.sources.stage import ChangeTable
 from rentscope.sources.topic import read_topic_files
 from rentscope.streaming import current, landing, windows
-from rentscope.streaming.runner import run
 
 
 def split_topic(source: str, folder: str, parts: int) -> list[str]:
@@ -81,10 +81,8 @@ def test_latest_adverts_after_restart(spark, medium, two_waves, scratch_dir):
     topic_dir, second_wave = two_waves
     path, ckpt = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "ckpt")
     _restarted(spark, topic_dir, second_wave,
-               lambda s: run(s.writeStream.foreachBatch(lambda b, _: current.apply_changes(b, path)), ckpt))
-    from rentscope.sources.stage import read_keyed
-
-    got = read_keyed(spark, path).select(*current.CURRENT_COLUMNS)
+               lambda s: current.follow_adverts(s, path, ckpt))
+    got = current.current_table(path).rows(spark).select(*current.CURRENT_COLUMNS)
     cols, rows = duckdb_rows(reference_sql("stream_latest_adverts"), medium)
     ok, msg = same_rows(got, cols, rows)
     assert ok, msg
@@ -94,12 +92,8 @@ def test_late_arrivals_after_restart(spark, medium, two_waves, scratch_dir):
     topic_dir, second_wave = two_waves
     out, ckpt = os.path.join(scratch_dir, "late"), os.path.join(scratch_dir, "ckpt")
 
-    def build(stream):
-        w = windows.late_arrivals(stream).writeStream.format("parquet").outputMode("append").option("path", out)
-        run(w, ckpt)
-
-    _restarted(spark, topic_dir, second_wave, build)
-    got = windows._late_view(spark.read.parquet(out))
+    _restarted(spark, topic_dir, second_wave, lambda s: windows.follow_late_arrivals(s, out, ckpt))
+    got = windows._late_view(spark.read.parquet(f"{out}/late"))
     cols, rows = duckdb_rows(reference_sql("stream_late_arrivals"), medium)
     ok, msg = same_rows(got, cols, rows)
     assert ok, msg
@@ -108,20 +102,9 @@ def test_late_arrivals_after_restart(spark, medium, two_waves, scratch_dir):
 def test_rent_averages_after_restart(spark, medium, two_waves, scratch_dir):
     topic_dir, second_wave = two_waves
     path, ckpt = os.path.join(scratch_dir, "avg"), os.path.join(scratch_dir, "ckpt")
-    from rentscope.sources.stage import read_keyed
-    from rentscope.sources.topic import decode_payload
-    from rentscope.functions.amounts import first_number
-
-    def build(stream):
-        averages = (
-            decode_payload(stream).where("_valid").dropDuplicates(["key", "value"])
-            .groupBy("postalCode")
-            .agg(F.count(F.lit(1)).alias("n_records"), F.avg(first_number("rent")).alias("avg_rent"))
-        )
-        run(averages.writeStream.outputMode("update").foreachBatch(windows._upsert_sink(path, ["postalCode"])), ckpt)
-
-    _restarted(spark, topic_dir, second_wave, build)
-    got = read_keyed(spark, path).select("postalCode", "n_records", "avg_rent")
+    _restarted(spark, topic_dir, second_wave,
+               lambda s: windows.follow_totals(windows.postcode_rent_averages(s), path, "postalCode", ckpt))
+    got = ChangeTable(path, ("postalCode",)).rows(spark).select("postalCode", "n_records", "avg_rent")
     cols, rows = duckdb_rows(reference_sql("stream_postcode_rent_averages"), medium)
     ok, msg = same_rows(got, cols, rows)
     assert ok, msg
@@ -154,19 +137,10 @@ def test_decode_with_quarantine_after_restart(spark, medium, two_waves, scratch_
 
 
 def test_dedupe_after_restart(spark, medium, two_waves, scratch_dir):
-    from rentscope.sources.stage import read_keyed, upsert
-
     topic_dir, second_wave = two_waves
     path, ckpt = os.path.join(scratch_dir, "dedup"), os.path.join(scratch_dir, "ckpt")
-
-    def build(stream):
-        def each(batch, _):
-            upsert(batch.select(*current.ENVELOPE), path, ["key", "value"], current._lowest_position_wins)
-
-        run(stream.writeStream.foreachBatch(each), ckpt)
-
-    _restarted(spark, topic_dir, second_wave, build)
-    got = read_keyed(spark, path).select(*current.ENVELOPE)
+    _restarted(spark, topic_dir, second_wave, lambda s: current.drop_retries(s, path, ckpt))
+    got = current.message_table(path).rows(spark).select(*current.ENVELOPE)
     cols, rows = duckdb_rows(reference_sql("stream_dedupe_retries"), medium)
     ok, msg = same_rows(got, cols, rows)
     assert ok, msg
@@ -190,24 +164,20 @@ def test_market_comparison_over_many_batches(spark, medium, two_waves, scratch_d
     folder, ckpt = os.path.join(scratch_dir, "cmp"), os.path.join(scratch_dir, "ckpt")
     holder = {}
     _restarted(spark, topic_dir, second_wave,
-               lambda s: holder.update(path=current.maintain_comparison(spark, s, short, folder, ckpt)))
-    got = spark.read.parquet(holder["path"])
+               lambda s: holder.update(got=current.maintain_comparison(spark, s, short, folder, ckpt)))
+    got = holder["got"]
     cols, rows = duckdb_rows(reference_sql("stream_market_comparison"), medium)
     ok, msg = same_rows(got, cols, rows)
     assert ok, msg
 
 
 def test_bounded_state_options_equal_exact_when_nothing_is_late(spark, medium, scratch_dir):
-    from rentscope.sources.stage import read_keyed
-
     stream = read_topic_files(spark, os.path.join(medium, "advert_topic.parquet"))
     counts, keys = windows.hourly_counts(stream, allowed_lateness="1000000 hours")
     cpath, kpath = os.path.join(scratch_dir, "c"), os.path.join(scratch_dir, "k")
-    run(counts.writeStream.outputMode("update").foreachBatch(windows._upsert_sink(cpath, ["window_start"])),
-        os.path.join(scratch_dir, "ck1"))
-    run(keys.writeStream.outputMode("update").foreachBatch(windows._upsert_sink(kpath, ["window_start"])),
-        os.path.join(scratch_dir, "ck2"))
-    got = windows.hourly_result(read_keyed(spark, cpath), read_keyed(spark, kpath))
+    hours = windows.follow_totals(counts, cpath, "window_start", os.path.join(scratch_dir, "ck1"))
+    distinct = windows.follow_totals(keys, kpath, "window_start", os.path.join(scratch_dir, "ck2"))
+    got = windows.hourly_result(hours.rows(spark), distinct.rows(spark))
     cols, rows = duckdb_rows(reference_sql("stream_hourly_advert_counts"), medium)
     ok, msg = same_rows(got, cols, rows)
     assert ok, msg
@@ -215,8 +185,7 @@ def test_bounded_state_options_equal_exact_when_nothing_is_late(spark, medium, s
     averages = windows.postcode_rent_averages(read_topic_files(spark, os.path.join(medium, "advert_topic.parquet")),
                                               retry_window="1000000 hours")
     apath = os.path.join(scratch_dir, "a")
-    run(averages.writeStream.outputMode("update").foreachBatch(windows._upsert_sink(apath, ["postalCode"])),
-        os.path.join(scratch_dir, "ck3"))
+    table = windows.follow_totals(averages, apath, "postalCode", os.path.join(scratch_dir, "ck3"))
     cols, rows = duckdb_rows(reference_sql("stream_postcode_rent_averages"), medium)
-    ok, msg = same_rows(read_keyed(spark, apath).select("postalCode", "n_records", "avg_rent"), cols, rows)
+    ok, msg = same_rows(table.rows(spark).select("postalCode", "n_records", "avg_rent"), cols, rows)
     assert ok, msg
