@@ -25,11 +25,12 @@ def _crawl_rank(ts: str = "crawledAt") -> F.Column:
 
 
 def current_adverts(adverts: DataFrame) -> DataFrame:
-    """One row per advert id: its latest crawl, the crawl count and the first
+    """One row per advert id: its latest crawl (of several at one time the one
+    whose fields sort last, so that reruns agree), the crawl count and the first
     crawl time."""
     rows = adverts.withColumn("_id", first_element("_id")).where(F.col("_id").isNotNull())
     picked = rows.groupBy("_id").agg(
-        F.max_by(F.struct(*RECRAWL_FIELDS), _crawl_rank()).alias("r"),
+        F.max_by(F.struct(*RECRAWL_FIELDS), F.struct(_crawl_rank(), *RECRAWL_FIELDS)).alias("r"),
         F.count(F.lit(1)).alias("crawls"),
         F.min("crawledAt").alias("first_crawled_at"),
     )

@@ -8,7 +8,9 @@ topic_side AS (
 ),
 batch_side AS (
   SELECT _id[1] AS id, * EXCLUDE (_id) FROM room_adverts WHERE _id[1] IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY _id[1] ORDER BY crawledAt DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY _id[1] ORDER BY crawledAt DESC NULLS LAST,
+    postalCode DESC NULLS LAST, rent DESC NULLS LAST, additionalCostsRaw DESC NULLS LAST, registrationCost DESC NULLS LAST,
+    deposit DESC NULLS LAST, areaSqm DESC NULLS LAST, matchCapacity DESC NULLS LAST, availability DESC NULLS LAST) = 1
 )
 SELECT coalesce(b.id, s.id) AS advert_id,
   CASE WHEN b.id IS NULL THEN 'stream_only' WHEN s.gone THEN 'withdrawn' WHEN s.id IS NULL THEN 'batch_only'
