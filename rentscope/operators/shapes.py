@@ -19,6 +19,8 @@ MULTI_POLYGON = "array<array<array<array<double>>>>"
 # Largest shape grid broadcast to every executor, counted in polygon
 # vertices (16 bytes each as two doubles): about 100 MB.
 BROADCAST_MAX_VERTICES = 6_000_000
+# Keys over which points without a place are spread.
+NULL_KEY_SPREAD = 1024
 
 
 def polygons_of(geometry_type: Column, coordinates: Column) -> Column:
@@ -155,9 +157,12 @@ def locate_points(points: DataFrame, x: str, y: str, shapes: DataFrame, payload:
     # Built once: the size check and the join both read it.
     cells = materialise(shape_cells(shapes, cell_deg, payload))
     step = F.lit(cell_deg)
+    # Points without a place match nothing; spread them over the join's partitions.
+    placed = F.col(x).isNotNull() & F.col(y).isNotNull()
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(NULL_KEY_SPREAD))
     pts = points.withColumns({
-        "cx": F.floor(F.col(x) / step).cast("long"),
-        "cy": F.floor(F.col(y) / step).cast("long"),
+        "cx": F.when(placed, F.floor(F.col(x) / step).cast("long")).otherwise(spread),
+        "cy": F.when(placed, F.floor(F.col(y) / step).cast("long")),
     })
     vertices = F.aggregate(F.col("_shapes"), F.lit(0).cast("long"),
                            lambda acc, s: acc + F.size(F.flatten(F.flatten(s["polygons"]))))

@@ -12,15 +12,18 @@ from rentscope.functions.ids import first_element
 from rentscope.functions.postcodes import postcode_area
 from rentscope.operators import cleaning
 from rentscope.plans import inputs
+from rentscope.sources.schemas import ROOM_ADVERTS
 from rentscope.sources.stage import write_stage
+from rentscope.sources.tables import read_json_records
 from rentscope.sources.workspace import table_location
 
 
-def ingest_room_adverts(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_room_adverts(spark: SparkSession, source_dir: str, export: str | None = None) -> DataFrame:
     """Adverts read with the declared schema, the id array flattened to its
-    first element, stored as a stage table."""
-    adverts = cleaning.flatten_id(inputs.adverts(spark, source_dir))
-    return write_stage(adverts, table_location(spark, source_dir, "room_adverts_ids"))
+    first element, stored as a stage table. ``export`` names a raw JSON export (one
+    object per line) to read in place of the stored table."""
+    adverts = read_json_records(spark, export, ROOM_ADVERTS) if export else inputs.adverts(spark, source_dir)
+    return write_stage(cleaning.flatten_id(adverts), table_location(spark, source_dir, "room_adverts_ids"))
 
 
 def clean_long_term_adverts(spark: SparkSession, source_dir: str) -> DataFrame:
