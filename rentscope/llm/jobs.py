@@ -126,7 +126,7 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their 4-word shingles."""
-    return ngram_join.group_similar(read_table(spark, source_dir, "documents"))
+    return ngram_join.group_similar(read_table(spark, source_dir, "documents"), width=4, percent=85)
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Link texts whose sets of 4-word shingles have a Jaccard similarity of 0.85
-or more, and group what links connect. No link is missed.
+"""Link texts whose sets of word shingles have a Jaccard similarity of a given
+percentage or more, and group what links connect. No link is missed.
 
 1. Equal sets are one class from the start, so copies cost nothing further.
 2. A set is cut into groups by the range of its shingles' hashes. Two similar
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -33,17 +34,18 @@ from rentscope.llm import words
 from rentscope.operators.components import connected_components
 from rentscope.sources.stage import materialise
 
-WIDTH = 4
-PERCENT = 85  # similarity, as a whole number so that limits are exact
+#: Words in a shingle, and the least similarity, as a whole number so that limits
+#: are exact, where a caller names no others.
+WIDTH, PERCENT = 4, 85
 DIMENSIONS, FANOUT, BLOCK = 32, 16, 256
 LONGEST = 4096
 BROADCAST = 500_000  # rows of four numbers
 _U = np.uint64
 
 
-def similar(overlap, total):
+def similar(overlap, total, percent: int = PERCENT):
     """Whether sets with this overlap and sum of sizes are linked."""
-    return 100 * overlap >= PERCENT * (total - overlap)
+    return 100 * overlap >= percent * (total - overlap)
 
 
 def set_id(shingles: np.ndarray) -> int | None:
@@ -53,32 +55,32 @@ def set_id(shingles: np.ndarray) -> int | None:
     return int(words.mix(words.mix(shingles).sum(keepdims=True) + _U(len(shingles))).view(np.int64)[0])
 
 
-def size_classes() -> np.ndarray:
+@cache
+def size_classes(percent: int) -> np.ndarray:
     """Upper ends of the classes of set sizes; linked sets are in the same class
-    or in neighbouring ones."""
-    ends = [100 // (100 - PERCENT) - 1]
+    or in neighbouring ones. In the first class only equal sets are linked."""
+    if not 67 <= percent <= 99:  # a class ends at 1.5 times the one before
+        raise ValueError(f"similarity must be 67 to 99 percent, not {percent}")
+    ends = [(percent - 1) // (100 - percent)]
     while ends[-1] < 1 << 40:
         ends.append(int(ends[-1] * 1.5) + 1)
     return np.array(ends)
 
 
-CLASSES = size_classes()
-
-
-def signatures(shingles: np.ndarray) -> list[np.ndarray]:
+def signatures(shingles: np.ndarray, percent: int = PERCENT) -> list[np.ndarray]:
     """Digests of which two linked, unequal sets share at least one.
 
     In class c, sets differ in at most ``most`` shingles, so of more groups than
     that, some are equal. These could all be empty; a set with that many empty
     groups also gives its smallest hashes, of which linked sets share one."""
-    size = len(shingles)
-    own = int(np.searchsorted(CLASSES, size))
+    size, classes = len(shingles), size_classes(percent)
+    own = int(np.searchsorted(classes, size))
     found = []
     for c in (own, own - 1):
         # A larger set also meets those of the class below that it can match.
-        if c < 0 or (c < own and PERCENT * size > 100 * CLASSES[c]):
+        if c < 0 or (c < own and percent * size > 100 * classes[c]):
             continue
-        most = int(CLASSES[c]) * (100 - PERCENT) // PERCENT
+        most = int(classes[c]) * (100 - percent) // percent
         if not most:
             continue  # only equal sets are that similar
         groups = most + 2 + most // 16
@@ -87,7 +89,7 @@ def signatures(shingles: np.ndarray) -> list[np.ndarray]:
         mark = place[starts] + _U((c + 1) << 42)
         found.append(words.mix(np.add.reduceat(words.mix(shingles), starts) ^ words.mix(mark)))
         if groups - len(starts) >= groups - most:
-            prefix = size - -(-PERCENT * size // 100) + 1
+            prefix = size - -(-percent * size // 100) + 1
             found.append(words.mix(shingles[:prefix] ^ words.mix(np.array([c + 1], np.uint64))))
     return found
 
@@ -95,8 +97,8 @@ def signatures(shingles: np.ndarray) -> list[np.ndarray]:
 class CountTree:
     """A packed R-tree over count vectors."""
 
-    def __init__(self, points: np.ndarray, sizes: np.ndarray):
-        self.points, self.sizes = points, sizes
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, percent: int):
+        self.points, self.sizes, self.percent = points, sizes, percent
         self.order = np.lexsort((*self.points.T[:2], self.sizes))
         #: From the leaves up: largest coordinates and smallest set of each node.
         self.levels = [(self.points[self.order], self.sizes[self.order])]
@@ -111,7 +113,7 @@ class CountTree:
         for level in range(len(self.levels) - 1, -1, -1):
             most, least = self.levels[level]
             bound = np.minimum(most[nodes], self.points[k]).sum(1)
-            nodes = nodes[similar(bound, self.sizes[k] + least[nodes])]
+            nodes = nodes[similar(bound, self.sizes[k] + least[nodes], self.percent)]
             if level:
                 nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 nodes = nodes[nodes < len(self.levels[level - 1][0])]
@@ -135,10 +137,10 @@ def possible_links(tree: CountTree) -> list[tuple[int, int]]:
     return found
 
 
-def links(sets: list[np.ndarray], blocks: np.ndarray) -> list[tuple[int, int]]:
+def links(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Enough linked pairs of ``sets`` to connect all that links connect. With two
     ``blocks``, only pairs across them are compared."""
-    tree = CountTree(np.stack([count_vector(s) for s in sets]), np.array([len(s) for s in sets]))
+    tree = CountTree(np.stack([count_vector(s) for s in sets]), np.array([len(s) for s in sets]), percent)
     across = blocks.min() != blocks.max()
     every, dense = np.unique(np.concatenate(sets), return_inverse=True)
     parts = np.split(dense, np.cumsum(tree.sizes)[:-1])
@@ -152,19 +154,23 @@ def links(sets: list[np.ndarray], blocks: np.ndarray) -> list[tuple[int, int]]:
             continue
         held[parts[k]] = True
         for other in others[np.argsort(np.abs(tree.points[others] - tree.points[k]).sum(1), kind="stable")].tolist():
-            if root[other] != root[k] and similar(int(held[parts[other]].sum()), tree.sizes[k] + tree.sizes[other]):
+            if root[other] == root[k]:
+                continue
+            if similar(int(held[parts[other]].sum()), tree.sizes[k] + tree.sizes[other], percent):
                 root[root == root[other]] = root[k]
                 found.append((k, other))
         held[parts[k]] = False
     return found
 
 
-def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray], list[int]]]:
+def _first_of_each(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[pa.Array, list[np.ndarray], list[int]]]:
     """Per batch: texts, shingle sets, and the rows whose set is new to this task."""
     seen: set[int] = set()
     for batch in batches:
         column, sets, rows = batch.column(0), [], []
-        for row, shingles in enumerate(words.shingle_sets(column, WIDTH)):
+        for row, shingles in enumerate(words.shingle_sets(column, width)):
             if (name := set_id(shingles)) is not None and name not in seen:
                 seen.add(name)
                 rows.append(row)
@@ -172,9 +178,9 @@ def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array
         yield column, sets, rows
 
 
-def _emit_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, sets, _ in _first_of_each(batches):
-        keys = [signatures(s) for s in sets]
+def _emit_signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for _, sets, _ in _first_of_each(batches, width):
+        keys = [signatures(s, percent) for s in sets]
         sizes = [sum(map(len, k)) for k in keys]
         flat = np.concatenate([*(x for k in keys for x in k), np.zeros(0, np.uint64)]).view(np.int64)
         owners = np.repeat(np.array([set_id(s) for s in sets], np.int64), np.array(sizes, np.int64))
@@ -183,8 +189,8 @@ def _emit_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 [pa.array(flat[low : low + (1 << 17)]), pa.array(owners[low : low + (1 << 17)])], names=["key", "set_id"])
 
 
-def _emit_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for column, sets, rows in _first_of_each(batches):
+def _emit_texts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for column, sets, rows in _first_of_each(batches, width):
         yield pa.RecordBatch.from_arrays(
             [pa.array([set_id(s) for s in sets], pa.int64()), column.take(pa.array(rows, pa.int64())).cast(pa.string())],
             names=["set_id", "text"])
@@ -238,7 +244,7 @@ class Forest:
             [pa.array([self.root(x) for x in nodes], pa.int64()), pa.array(nodes, pa.int64())], names=["src", "dst"])
 
 
-def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """From rows in the order of (key, set_id), possible links between classes with
     the same key. Past ``LONGEST`` classes a key links all of its classes to its
     first one: that compares more than needed later on, and misses nothing."""
@@ -252,7 +258,7 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(ids) < 2 or name in seen:
             return np.zeros((0, 2), np.int64)
         seen.add(name)
-        return ids[np.array(possible_links(CountTree(points, sizes)), np.int64).reshape(-1, 2)]
+        return ids[np.array(possible_links(CountTree(points, sizes, percent)), np.int64).reshape(-1, 2)]
 
     for batch in batches:
         if not batch.num_rows:
@@ -280,23 +286,24 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield forest.edges()
 
 
-def _compare(group: pd.DataFrame) -> pd.DataFrame:
+def _compare(group: pd.DataFrame, width: int, percent: int) -> pd.DataFrame:
     group = group.sort_values("set_id")
-    sets = list(words.shingle_sets(pa.array(group["text"], pa.large_string()), WIDTH))
+    sets = list(words.shingle_sets(pa.array(group["text"], pa.large_string()), width))
     ids = group["set_id"].to_numpy()
-    pairs = np.array(links(sets, group["block"].to_numpy()), np.int64).reshape(-1, 2)
+    pairs = np.array(links(sets, group["block"].to_numpy(), percent), np.int64).reshape(-1, 2)
     return pd.DataFrame({"src": ids[pairs[:, 0]], "dst": ids[pairs[:, 1]]})
 
 
-def link_classes(texts: DataFrame, vectors: DataFrame) -> DataFrame:
+def link_classes(texts: DataFrame, vectors: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges (src, dst) between the set ids of linked, unequal ``texts`` (one
     column), enough of them to connect all that links connect. ``vectors`` has
     set_id, n_shingles and counts of each class."""
-    rows = texts.mapInArrow(_emit_signatures, "key long, set_id long")
+    rows = texts.mapInArrow(lambda x: _emit_signatures(x, width, percent), "key long, set_id long")
     shared = rows.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_shared, "key long, set_id long")
     possible = (
         shared.join(vectors, "set_id").select("key", "set_id", "n_shingles", "counts")
-        .repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_possible, "src long, dst long")
+        .repartition("key").sortWithinPartitions("key", "set_id")
+        .mapInArrow(lambda x: _possible(x, percent), "src long, dst long")
     )
     near = connected_components(possible.distinct())
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
@@ -308,19 +315,23 @@ def link_classes(texts: DataFrame, vectors: DataFrame) -> DataFrame:
     # Each block meets itself and every other block of its component once.
     meetings = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     return (
-        texts.mapInArrow(_emit_texts, "set_id long, text string")
+        texts.mapInArrow(lambda x: _emit_texts(x, width), "set_id long, text string")
         .join(placed, "set_id").dropDuplicates(["set_id"])
         .withColumn("other", meetings)
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("component", "low", "high").applyInPandas(_compare, "src long, dst long")
+        .groupBy("component", "low", "high")
+        .applyInPandas(lambda group: _compare(group, width, percent), "src long, dst long")
     )
 
 
-def group_similar(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def group_similar(
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = WIDTH, percent: int = PERCENT
+) -> DataFrame:
     """One row per row of ``documents``: doc_id, n_shingles (the set's size) and
-    component_id, the smallest doc_id that links reach, its own included. Case
-    A-Z doesn't count, and words are split at ASCII white space. A text with fewer
-    than ``WIDTH`` words is one shingle; one without words, or NULL, is linked
+    component_id, the smallest doc_id that links reach, its own included. Texts
+    that share ``percent`` (67 to 99) of their ``width``-word shingles are linked.
+    Case A-Z doesn't count, and words are split at ASCII white space. A text with
+    fewer than ``width`` words is one shingle; one without words, or NULL, is linked
     with nothing. NULL ids are never the smallest unless there is no other."""
     from pyspark.sql.functions import arrow_udf
 
@@ -329,12 +340,12 @@ def group_similar(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     @arrow_udf("n_shingles long, set_id long, counts binary")
     def describe(column: pa.Array) -> pa.Array:
         return pa.array(({"n_shingles": len(s), "set_id": set_id(s), "counts": count_vector(s).astype(np.int32).tobytes()}
-                         for s in words.shingle_sets(column, WIDTH)), kind)
+                         for s in words.shingle_sets(column, width)), kind)
 
     marked = materialise(
         documents.select(F.col(doc_id).alias("doc_id"), describe(F.col(text)).alias("s")).select("doc_id", "s.*"))
     vectors = marked.where("set_id IS NOT NULL").select("set_id", "n_shingles", "counts").dropDuplicates(["set_id"])
-    labels = connected_components(link_classes(documents.select(text), vectors)).withColumnRenamed("node", "set_id")
+    labels = connected_components(link_classes(documents.select(text), vectors, width, percent)).withColumnRenamed("node", "set_id")
     classes = marked.groupBy("set_id").agg(F.min("doc_id").alias("first"))
     classes = classes.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))

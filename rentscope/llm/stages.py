@@ -42,9 +42,10 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of similar ones: the one with the smallest
-    id. A repeated row stays once; documents without words all stay."""
-    groups = materialise(ngram_join.group_similar(docs))
+    """Keep one document of each group of similar ones (80% of their 5-word
+    shingles shared): the one with the smallest id. A repeated row stays once;
+    documents without words all stay."""
+    groups = materialise(ngram_join.group_similar(docs, width=5, percent=80))
     others = groups.where("doc_id != component_id").select("doc_id").distinct()
     kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
     repeated = materialise(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))

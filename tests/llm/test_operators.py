@@ -21,6 +21,7 @@ from rentscope.llm import (
     pii,
     quality_net,
     quality_rules,
+    stages,
     token_counts,
     url_filter,
     words,
@@ -68,7 +69,8 @@ def test_rules_learn_a_threshold():
     assert quality_rules.cover(values, np.zeros(900, bool)) == []
 
 
-def test_similar_groups_equal_brute_force(spark):
+@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
+def test_similar_groups_equal_brute_force(spark, width, percent):
     base = invented(1, 120).split()
     texts = [*ODD, " ".join(base), " ".join(base), " ".join(base).upper()]
     for k in range(1, 12):  # from near copies to loose ones
@@ -78,30 +80,38 @@ def test_similar_groups_equal_brute_force(spark):
     sets = []
     for text in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        sets.append({tuple(w[k : k + 4]) for k in range(max(1, len(w) - 3))} if w else set())
+        sets.append({tuple(w[k : k + width]) for k in range(max(1, len(w) - width + 1))} if w else set())
     group = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    rows = ngram_join.group_similar(frame(spark, texts)).collect()
+    rows = ngram_join.group_similar(frame(spark, texts), width=width, percent=percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {
         k: (len(sets[k]), group[k]) for k in range(len(texts))}
 
 
-def test_linked_sets_share_a_signature():
+@pytest.mark.parametrize("percent", [85, 80])
+def test_linked_sets_share_a_signature(percent):
     rng = np.random.default_rng(3)
-    for size in (6, 7, 12, 13, 40, 200, 999):
+    for size in (4, 5, 6, 7, 12, 13, 40, 200, 999):
         for _ in range(60):
             a = np.unique(words.mix(rng.integers(0, 1 << 62, size).astype(np.uint64)))
-            drop = int(rng.integers(0, len(a) * 15 // 100 + 1))
+            drop = int(rng.integers(0, len(a) * (100 - percent) // 100 + 1))
             b = np.sort(rng.permutation(a)[drop:])
-            if drop and ngram_join.similar(len(b), len(a) + len(b)):
-                keys = [set(np.concatenate(ngram_join.signatures(s)).tolist()) for s in (a, b)]
+            if drop and ngram_join.similar(len(b), len(a) + len(b), percent):
+                keys = [set(np.concatenate(ngram_join.signatures(s, percent)).tolist()) for s in (a, b)]
                 assert keys[0] & keys[1]
 
 
+def test_corpus_keeps_one_of_loose_copies(spark):
+    base = invented(1, 120).split()
+    loose = [" ".join(base[:-k] + [f"new{k}x{j}" for j in range(k)]) for k in (11, 14)]  # 83% and 78% shared
+    kept = stages.keep_one_of_similar(spark, frame(spark, [" ".join(base), *loose]), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_contained_items(spark):
     item = invented(5, 30)
     cut = " ".join(item.split()[:20])
