@@ -57,8 +57,9 @@ def _repeat_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     if total < 3:
         return np.zeros(len(first) - 1, np.int64)
     row = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first))
-    again = _repeated(words.mix(words.windows(hashes, 3) + row[: total - 2] * np.uint64(0x9E3779B97F4A7C15)))
-    again &= row[2:] == row[:-2]
+    again = row[2:] == row[:-2]  # windows that cross rows belong to none
+    keys = words.mix(words.windows(hashes, 3) + row[: total - 2] * np.uint64(0x9E3779B97F4A7C15))
+    again[again] = _repeated(keys[again])
     covered = np.zeros(total, bool)
     for k in range(3):
         covered[k : total - 2 + k] |= again

@@ -59,6 +59,11 @@ def test_statistics(spark):
             len(found), sum(map(len, found)), len(inside), len(lines) - len(set(lines)))
 
 
+def test_repeats_do_not_cross_texts():
+    column = pa.array(["a b c d a b", "c e", "a b c a b c"])  # "a b | c" spans the first two
+    assert quality_rules.measure(column).field("n_repeat_words").to_pylist() == [0, 0, 6]
+
+
 def test_rules_learn_a_threshold():
     rng = np.random.default_rng(0)
     values = {"symbols": rng.uniform(0, 100, 900), "length": rng.uniform(0, 10, 900)}
