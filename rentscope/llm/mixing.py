@@ -3,7 +3,8 @@
 The stream is a row of slots of ``BLOCK`` words. A low-discrepancy sequence
 (multiples of the golden ratio) runs through the sources' cumulative targets
 and gives each slot its source, so that every stretch of the stream holds the
-sources in proportion. Within a source, documents stand in a shuffled order,
+sources in proportion. Blocks of small sources that it leaves without a slot
+follow at the end. Within a source, documents stand in a shuffled order,
 cut into blocks of equal length; its n-th slot takes the n-th block. A source
 is read at most ``PASSES`` times. Only DataFrame functions are used, and
 reruns give the same stream.
@@ -91,7 +92,8 @@ def source_targets(
 
 def schedule(sources: DataFrame, block: int = BLOCK) -> DataFrame:
     """The stream's slots: slot (from 0), source_id and block, the slot's number
-    among those of its source. A source's slots beyond its target are left out."""
+    among those of its source. A source's slots beyond its target are left out;
+    where it got too few, the missing ones come after all others."""
     total, n_sources = sources.agg(F.max("high"), F.count("*")).first()
     # Some slots more than the targets fill, so that each source gets its share.
     n_slots = math.ceil(1.02 * (total or 0) / block) + 4 * n_sources if total else 0
@@ -110,9 +112,21 @@ def schedule(sources: DataFrame, block: int = BLOCK) -> DataFrame:
         slots.join(shares, "cell").where("point >= low AND point < high")
         .select("slot", "source_id", "target", F.lit(1).alias("one"), F.floor(F.col("slot") * n_chunks / n_slots).alias("chunk"))
     )
-    return running_sum(given, "source_id", "chunk", ["slot"], "one", "block").where(
+    ranked = running_sum(given, "source_id", "chunk", ["slot"], "one", "block").where(
         F.col("block") * block < F.col("target")
     ).select("slot", "source_id", "block")
+    # One row per source that is short of slots: it has blocks up to ``got``.
+    short = (
+        sources.where("target > 0").select("source_id", F.ceil(F.col("target") / block).alias("needed"))
+        .join(given.groupBy("source_id").agg(F.count("*").alias("n")), "source_id", "left")
+        .withColumn("got", F.coalesce("n", F.lit(0).cast("long"))).where("got < needed")
+    )
+    up_to_here = W.orderBy("source_id").rowsBetween(W.unboundedPreceding, 0)
+    # A source's last block gets the slot just before those of the next source.
+    rest = short.withColumn("end", n_slots + F.sum(F.col("needed") - F.col("got")).over(up_to_here)).select(
+        "source_id", "needed", "end", F.explode(F.sequence(F.col("got"), F.col("needed") - 1)).alias("block")
+    )
+    return ranked.unionByName(rest.select((F.col("end") - F.col("needed") + F.col("block")).alias("slot"), "source_id", "block"))
 
 
 def mix(documents: DataFrame, sources: DataFrame, block: int = BLOCK, seed: int = 0) -> DataFrame:

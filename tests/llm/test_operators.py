@@ -160,6 +160,17 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(documents.limit(0), mixing.source_targets(documents.limit(0))).count() == 0
 
 
+def test_small_sources_meet_targets(spark):
+    rows = [(k, "large", 1000) for k in range(300)] + [(1000 + k, f"s{k}", 60 + k) for k in range(300)]
+    documents = spark.createDataFrame(rows, "key long, source string, size long")
+    pieces = mixing.mix(documents, mixing.source_targets(documents)).where("words > 0").cache()
+    taken = pieces.groupBy("source_size", "target").agg(F.sum("words").alias("n")).collect()
+    assert len(taken) == 301 and all(-0.001 <= r.n - r.target <= 1 for r in taken)
+    # A slot holds one block of one source.
+    assert pieces.groupBy("slot").agg(F.countDistinct("source_size").alias("n"), F.sum("words").alias("words")).where(
+        f"n > 1 OR words > {mixing.BLOCK}").count() == 0
+
+
 def test_url_rules(spark):
     rules = url_filter.rule_table(spark, [("block", "net/"), ("allow", "a.net/en/")])
     urls = ["http://A.net/en/x?q", "http://b.a.net/en/", "https://a.net/english", "http://a.net", "a.net/en/", None, "http://xnet/"]
