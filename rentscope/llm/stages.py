@@ -43,16 +43,23 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group of similar ones (80% of their 5-word
-    shingles shared): the one with the smallest id. A repeated row stays once;
-    documents without words all stay."""
-    groups = materialise(ngram_join.group_similar(docs, width=5, percent=80))
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    repeated = materialise(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    shingles shared): the one with the smallest id, or one without an id if none
+    has any. Id and text together tell documents apart, so different texts may
+    share an id. A repeated row stays once; documents without words all stay."""
+    name = unused(docs, "key")
+    key = F.xxhash64("doc_id", "text")
+    # Compared field by field: known ids come first, and the key settles ties.
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", key.alias("key"))
+    groups = ngram_join.group_similar(docs.select(place.alias("place"), "text"), "place", width=5, percent=80)
+    groups = materialise(groups.select(
+        F.col("doc_id.key").alias(name), (F.col("doc_id.key") != F.col("component_id.key")).alias("other"),
+        (F.col("doc_id.unknown") & (F.col("n_shingles") == 0)).alias("nameless")))
+    kept = docs.withColumn(name, key).join(groups.where("other").select(name).distinct(), name, "left_anti")
+    repeated = materialise(groups.where("NOT nameless").groupBy(name).count().where("count > 1").select(name))
+    if not repeated.isEmpty():
+        once = kept.join(repeated, name, "left_semi").dropDuplicates([name])
+        kept = kept.join(repeated, name, "left_anti").unionByName(once)
+    return kept.select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -117,6 +117,14 @@ def test_corpus_keeps_one_of_loose_copies(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
 
 
+def test_corpus_tells_documents_apart_by_id_and_text(spark):
+    a, b, c = (invented(s, 80) for s in (31, 32, 33))
+    rows = [(1, a), (2, a), (2, b), (None, c), (None, c), (None, b), (3, ""), (3, ""), (None, None), (None, None)]
+    kept = stages.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(
+        map(repr, [(1, a), (2, b), (None, c), (3, ""), (None, None), (None, None)]))
+
+
 def test_contained_items(spark):
     item = invented(5, 30)
     cut = " ".join(item.split()[:20])
