@@ -81,22 +81,23 @@ def learn(documents: DataFrame, sample: int = 4000, longest: int = 1 << 20) -> P
 
 
 def read_page(profiles: Profiles, html: str | None) -> dict:
-    """The language a page declares, and the log-likelihood of its visible text
-    per language (equal ones where there is no text)."""
+    """The language a page declares, the log-likelihood of its visible text per
+    language (equal ones where there is no text), and whether there is text."""
     raw = (html or "").encode("utf-8", "surrogatepass")
     declared = _DECLARED.search(raw)
     found = trigram_bins(b" ".join(_HIDDEN.sub(b" ", raw).split()))
     scores = profiles.table[:, found].mean(1) * min(len(found), TRIGRAMS) if len(found) else np.zeros(
         len(profiles.languages))
-    return {"declared": declared[1].decode().lower() if declared else None, "text": scores.astype(float).tolist()}
+    return {"declared": declared[1].decode().lower() if declared else None, "text": scores.astype(float).tolist(),
+            "has_text": len(found) > 0}
 
 
 def _evidence(html: Column, profiles: Profiles) -> Column:
     from pyspark.sql.functions import arrow_udf
 
-    kind = pa.struct([("declared", pa.string()), ("text", pa.list_(pa.float64()))])
+    kind = pa.struct([("declared", pa.string()), ("text", pa.list_(pa.float64())), ("has_text", pa.bool_())])
 
-    @arrow_udf("declared string, text array<double>")
+    @arrow_udf("declared string, text array<double>, has_text boolean")
     def run(column: pa.Array) -> pa.Array:
         return pa.array((read_page(profiles, x.as_py()) for x in column), kind)
 
@@ -116,10 +117,11 @@ def _smoothed(counts: Column, wider: Column) -> Column:
 
 def identify(pages: DataFrame, profiles: Profiles, page_id: str = "page_id") -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html): host, declared (markup
-    language or NULL), text_lang (by the text alone), lang (by all evidence) and
-    confidence (lang's probability). NULL URLs count as one host without a
-    name. A page without text gets the language that its markup and host
-    suggest. Ties go to the language that sorts first."""
+    language or NULL), text_lang (by the text alone, NULL where there is none),
+    lang (by all evidence) and confidence (lang's probability). NULL URLs count as
+    one host without a name. A page without text gets the language that its markup
+    and host suggest, and tells nothing about other pages. Ties go to the language
+    that sorts first."""
     languages = profiles.languages
     if not languages:
         raise ValueError("no labelled text to learn languages from")
@@ -128,8 +130,8 @@ def identify(pages: DataFrame, profiles: Profiles, page_id: str = "page_id") ->
     read = materialise(
         pages.select(F.col(page_id).alias("page_id"), host_of(F.col("url")).alias("host"),
                      _evidence(F.col("html"), profiles).alias("e"))
-        .select("page_id", "host", F.substring_index("host", ".", -1).alias("suffix"), "e.declared", "e.text")
-        .withColumn("text_lang", best(F.col("text")))
+        .select("page_id", "host", F.substring_index("host", ".", -1).alias("suffix"), "e.declared", "e.text", "e.has_text")
+        .withColumn("text_lang", F.when(F.col("has_text"), best(F.col("text"))))
         .withColumn("markup", F.when(F.col("declared").isin(*languages), F.col("declared"))
                     .otherwise(F.when(F.col("declared").isNull(), "none").otherwise("other")))
     )

@@ -229,6 +229,16 @@ def test_page_languages(spark):
     assert got[1] == "de" and got[2] == "en" and got[3] == "de" and got[4] in ("de", "en")
 
 
+def test_pages_without_text_cast_no_vote(spark):
+    profiles = language_id.fit([("en", b"the cat and the dog " * 20), ("de", b"der hund und die katze " * 20)])
+    texts = {"en": "the cat and the dog", "de": "der hund und die katze"}
+    pages = [(f"http://{lang}{k}.com/", f"<html lang={lang}>{text}</html>") for lang, text in texts.items() for k in range(4)]
+    pages += [("http://empty.com/", "<html></html>")] * 50 + [("http://empty.com/", "<html lang=en></html>")]
+    rows = spark.createDataFrame([(k, *page) for k, page in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: (r.text_lang, r.lang) for r in language_id.identify(rows, profiles).collect()}
+    assert got[0] == ("en", "en") and got[4] == ("de", "de") and got[len(pages) - 1] == (None, "en")
+
+
 def test_empty_text_digest(spark):
     row = pii.candidates(frame(spark, [None]), "text", "s").select(F.sha2(pii.listing(F.col("s")), 256)).first()
     assert row[0] == hashlib.sha256(b"").hexdigest()
