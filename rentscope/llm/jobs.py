@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import decontamination, language_id, licenses, mixing, ngram_join, pii, quality_net, quality_rules, token_counts, url_filter
+from rentscope.llm import decontamination, language_id, licenses, mixing, ngram_join, pii, quality_net, quality_rules, sharding, token_counts, url_filter
 from rentscope.sources.stage import materialise
 from rentscope.sources.tables import read_table
 
@@ -137,3 +137,15 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
         pairs = documents.select("doc_id", F.explode(decontamination.contained_items(F.col("text"), items)).alias("leak"))
         found = found.unionByName(pairs.select("doc_id", "leak.*"))
     return found
+
+
+def document_shards(spark: SparkSession, source_dir: str, shards: int = 40) -> DataFrame:
+    """Where each document stands if all are dealt into shards of equal numbers of
+    documents, each with the corpus's mixture of sources. Sizes are bytes of text
+    plus 16 for the record; equal texts may stand in different shards."""
+    text = F.coalesce("text", F.lit(""))
+    slim = read_table(spark, source_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.deal(slim, shards, identity=("doc_id", "size", "text_crc32")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
