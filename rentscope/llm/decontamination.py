@@ -48,64 +48,72 @@ class Items:
     sets: list[np.ndarray]
     hashes: np.ndarray
     owners: np.ndarray
+    widths: list[int]  # words in a shingle of each item
     slots: np.ndarray  # which values of the hashes' top bits occur
 
     @staticmethod
-    def of(ids: list[int], sets: list[np.ndarray], contained: float = CONTAINED) -> Items:
+    def of(ids: list[int], sets: list[np.ndarray], widths: list[int], contained: float = CONTAINED) -> Items:
         parts = [np.sort(s)[: sketch_size(len(s), contained)] for s in sets]
         hashes = np.concatenate([*parts, np.zeros(0, np.uint64)])
         owners = np.repeat(np.arange(len(sets)), [len(p) for p in parts])
         order = np.argsort(hashes, kind="stable")
         slots = np.zeros(_SLOTS, bool)
         slots[hashes >> np.uint64(44)] = True
-        return Items(ids, sets, hashes[order], owners[order], slots)
+        return Items(ids, sets, hashes[order], owners[order], widths, slots)
 
     def search(self, column: pa.Array, contained: float = CONTAINED) -> Iterator[list[dict]]:
         """The items in each text and the share of their shingles it holds."""
         hashes, first = words.split(*words.buffers(column), words.not_alphanumeric(), lower=True)
-        runs = words.windows(hashes, WIDTH)
-        maybe = np.flatnonzero(self.slots[runs >> np.uint64(44)])
-        low, high = (np.searchsorted(self.hashes, runs[maybe], side) for side in ("left", "right"))
-        maybe, low, high = maybe[high > low], low[high > low], high[high > low]
-        bounds = np.searchsorted(maybe, first)
-        for row in range(len(first) - 1):
-            a, b = bounds[row], np.searchsorted(maybe, first[row + 1] - WIDTH, "right")
-            found = []
-            if b > a:
-                held = np.unique(runs[first[row] : first[row + 1] - WIDTH + 1])
-                for k in sorted({int(o) for i in range(a, b) for o in self.owners[low[i] : high[i]]}):
+        found: list[dict[int, float]] = [{} for _ in range(len(first) - 1)]
+        for width in sorted(set(self.widths)):
+            runs = words.windows(hashes, width)
+            maybe = np.flatnonzero(self.slots[runs >> np.uint64(44)])
+            low, high = (np.searchsorted(self.hashes, runs[maybe], side) for side in ("left", "right"))
+            maybe, low, high = maybe[high > low], low[high > low], high[high > low]
+            rows = np.searchsorted(first, maybe, "right") - 1
+            inside = maybe + width <= first[rows + 1]
+            maybe, low, high, rows = maybe[inside], low[inside], high[inside], rows[inside]
+            for row in np.unique(rows).tolist():
+                a, b = np.searchsorted(rows, [row, row + 1])
+                held = np.unique(runs[first[row] : first[row + 1] - width + 1])
+                for k in {int(o) for i in range(a, b) for o in self.owners[low[i] : high[i]]}:
                     share = np.isin(self.sets[k], held, assume_unique=True).mean()
                     if share >= contained:
-                        found.append({"item_id": self.ids[k], "containment": float(share)})
-            yield found
+                        found[row][k] = float(share)
+        for shares in found:
+            yield [{"item_id": self.ids[k], "containment": share} for k, share in sorted(shares.items())]
 
 
 def item_blocks(items: DataFrame, contained: float = CONTAINED) -> Iterator[Items]:
-    """``items`` (item_id, text) in blocks that fit a task. An item with fewer
-    than ``WIDTH`` words proves nothing and is left out, as are NULLs."""
+    """``items`` (item_id, text) in blocks that fit a task. An item with fewer than
+    ``WIDTH`` words is one shingle of its own length; one without words, or without
+    an id, is nowhere."""
     from pyspark.sql.functions import arrow_udf
 
-    @arrow_udf("array<long>")
+    @arrow_udf("width int, shingles array<long>")
     def shingles(column: pa.Array) -> pa.Array:
         hashes, first = words.split(*words.buffers(column), words.not_alphanumeric(), lower=True)
-        runs = words.windows(hashes, WIDTH).view(np.int64)
-        return pa.array(
-            [np.unique(runs[a : max(a, b - WIDTH + 1)]) for a, b in zip(first[:-1], first[1:], strict=True)],
-            pa.list_(pa.int64()),
-        )
-
-    sets = items.where("item_id IS NOT NULL").select("item_id", shingles(F.col("text")).alias("shingles"))
+        rows = []
+        for low, high in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
+            width = min(WIDTH, high - low)
+            runs = np.unique(words.windows(hashes[low:high], width)) if width else hashes[:0]
+            rows.append({"width": width, "shingles": runs.view(np.int64)})
+        return pa.array(rows, pa.struct([("width", pa.int32()), ("shingles", pa.list_(pa.int64()))]))
+
+    sets = items.where("item_id IS NOT NULL").select("item_id", shingles(F.col("text")).alias("s")).select("item_id", "s.*")
     total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
     n_blocks = -(-total // ITEM_SHINGLES)
     for block in range(n_blocks):
         rows = sets.where((F.size("shingles") > 0) & (F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block)).collect()
         rows.sort(key=lambda r: (r.item_id, r.shingles))
-        yield Items.of([r.item_id for r in rows], [np.array(r.shingles, np.int64).view(np.uint64) for r in rows], contained)
+        yield Items.of([r.item_id for r in rows], [np.array(r.shingles, np.int64).view(np.uint64) for r in rows],
+                       [r.width for r in rows], contained)
 
 
 def contained_items(text: Column, items: Items, contained: float = CONTAINED) -> Column:
     """An array of (item_id, containment) per text: the items of which it holds
-    at least the share ``contained`` of all distinct 5-word shingles. Case and
+    at least the share ``contained`` of all distinct 5-word shingles, or all words in
+    a row if they are fewer. Case and
     punctuation don't count. NULL and empty texts contain nothing."""
     from pyspark.sql.functions import arrow_udf
 

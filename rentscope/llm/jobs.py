@@ -118,9 +118,10 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == pii.KINDS.index(kind))).cast("long")
     return found.select(
         "doc_id",
-        *[count(k).alias(f"n_{k}") for k in pii.KINDS],
+        *[count(k).alias(f"n_{k}") for k in pii.STRICT],
         F.sha2(pii.listing(base), 256).alias("base_sha256"),
         pii.listing(spans).alias("spans"),
+        F.size(spans).cast("long").alias("n_spans"),
     )
 
 

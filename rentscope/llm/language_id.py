@@ -36,8 +36,8 @@ TRIGRAMS = 60
 #: How many pages the wider group weighs in a host's or suffix's prior.
 PRIOR_PAGES = 5.0
 
-_HIDDEN = re.compile(rb"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^>]*>|&#?\w+;")
-_DECLARED = re.compile(rb"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)")
+_HIDDEN = re.compile(rb"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>|&#?\w+;")
+_DECLARED = re.compile(rb"(?is)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]+)")
 
 
 @dataclass(frozen=True)
@@ -67,9 +67,10 @@ def fit(texts: list[tuple[str, bytes]]) -> Profiles:
     return Profiles(languages, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32))
 
 
-def learn(documents: DataFrame, sample: int = 4000, longest: int = 1 << 20) -> Profiles:
+def learn(documents: DataFrame, sample: int = 4000, longest: int = 1 << 16) -> Profiles:
     """Profiles from ``documents`` (doc_id, text, lang). Uses at most ``sample``
-    texts, chosen by a hash of the id, and none over ``longest`` bytes."""
+    texts, chosen by a hash of the id, and none over ``longest`` bytes, so the driver holds
+    their product at most."""
     chosen = labelled_sample(documents, "lang", sample).select("doc_id").distinct()
     rows = (
         documents.where(F.col("lang").isNotNull() & (F.octet_length("text") <= longest))
@@ -120,11 +121,15 @@ def identify(pages: DataFrame, profiles: Profiles, page_id: str = "page_id") ->
     language or NULL), text_lang (by the text alone, NULL where there is none),
     lang (by all evidence) and confidence (lang's probability). NULL URLs count as
     one host without a name. A page without text gets the language that its markup
-    and host suggest, and tells nothing about other pages. Ties go to the language
+    and host suggest, and tells nothing about other pages. Profiles without languages
+    leave text_lang, lang and confidence NULL. Ties go to the language
     that sorts first."""
     languages = profiles.languages
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        unknown = [F.lit(None).cast(kind).alias(c) for c, kind in
+                   (("text_lang", "string"), ("lang", "string"), ("confidence", "double"))]
+        return pages.select(F.col(page_id).alias("page_id"), host_of(F.col("url")).alias("host"),
+                            _evidence(F.col("html"), profiles)["declared"].alias("declared"), *unknown)
     names = F.array(*[F.lit(x) for x in languages])
     best = lambda scores: F.element_at(names, F.array_position(scores, F.array_max(scores)).cast("int"))
     read = materialise(

@@ -1,7 +1,8 @@
 """Find personal data in texts by weak supervision.
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone
-numbers; these always count. Looser ones propose further spans. On every
+numbers; these always count. Looser ones propose further spans, and secrets such
+as access tokens. On every
 span, several labelers vote yes, no or nothing: the span's shape, a checksum
 or range, a gazetteer of known endings and prefixes, and the words before it.
 Expectation maximisation estimates from the votes alone how reliable each
@@ -18,13 +19,16 @@ loops, which neither recurse nor backtrack on long texts.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone")
+from rentscope.llm.columns import unused
+
+STRICT = ("email", "ip", "card", "phone")  # kinds with a strict pattern
+KINDS = (*STRICT, "secret")
 LABELERS = ("shape", "validity", "gazetteer", "context")
 YES, NO, SILENT = 1, 0, -1
 
@@ -32,9 +36,10 @@ YES, NO, SILENT = 1, 0, -1
 _LOCAL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _EMAIL = _LOCAL + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-_DIGITS = r"[0-9](?:[\x20-]?[0-9])++"
+_DIGITS = r"[0-9](?:[\x20-]?[0-9]){12,}+"  # fewer are no card
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _HIDDEN_EMAIL = _LOCAL + r"\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z0-9-]++)++"
+_SECRET = r"(?<![A-Za-z0-9+/_=-])(?:[A-Za-z0-9+/_-]{20,}+={0,2}+)(?!@)"
 _LOCAL_PHONE = r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])"
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
@@ -46,13 +51,15 @@ SHAPES = {
     "ip": r"\A[1-9][0-9]{0,2}(?:\.(?:0|[1-9][0-9]{0,2})){3}\z",
     "card": r"\A(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{5})\z",
     "phone": r"\A(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{2,4}\)?(?:[\x20.-][0-9]{2,4}){2,4}\z",
+    "secret": r"\A(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?=.*[a-z])(?=.*[A-Z])[^/]*)\z",
 }
-#: Common top-level domains, public address ranges, card issuers, and country codes or area codes.
+#: Common top-level domains, public address ranges, card issuers, and country codes or area codes, prefixes and lengths of keys.
 GAZETTEER = {
     "email": r"(?i)[.)\]]\x20?(?:com|net|org|edu|gov|info|io|eu|at|be|ch|de|es|fr|it|nl|pl|uk|us)\z",
     "ip": r"\A(?!0|10\.|127\.|169\.254\.|192\.168\.|22[4-9]\.|2[3-5][0-9]\.)",
     "card": r"\A(?:4|5[1-5]|2[2-7]|3[47]|30[0-5]|36|38|6011|65)",
     "phone": r"\A(?:\+(?:1|3[0-469]|4[0134-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58])|\(?[2-9][0-9]{2}\)?)",
+    "secret": r"\A(?:AKIA|ASIA|AIza|gh[oprsu]_|sk[_-]|xox[abp]-|eyJ|(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})\z)",
 }
 #: Words before a span that speak for its kind, and for none.
 CONTEXT = {
@@ -60,11 +67,44 @@ CONTEXT = {
     "ip": r"(?i)\b(?:ip|host|server|address|client|from)\b",
     "card": r"(?i)\b(?:card|visa|mastercard|amex|credit|debit|payment)\b",
     "phone": r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|whatsapp)\b",
+    "secret": r"(?i)(?:token|secret|password|passwd|credential|bearer|api.?key|access.?key|private.?key)",
 }
 _OTHER_NUMBER = r"(?i)\b(?:isbn|issn|invoice|order|version|article|serial|token|sku|doi)\b"
 _BEFORE = 40  # characters of context
+_BLOCK = 64
 
 _SPAN = "struct<start:int,end:int,text:string,before:string>"
+_PIECE = "struct<low:int,high:int,kind:int>"
+
+
+def _scan(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Go through ``items`` from the left: ``step`` takes the place reached (0 at
+    first) and an item, and gives the new place and an array of results. Returns the
+    results in blocks.
+
+    Each step of an aggregation copies what it carries. So the items are cut into
+    blocks, a first pass finds the places at which these start, and a second one
+    gathers results for each block alone."""
+    last = lambda x: F.greatest(F.ceil(F.size(x) / _BLOCK) - 1, F.lit(0)).cast("int")
+    # A lambda's argument is computed once, however often it is used.
+    blocks = F.transform(F.array(items), lambda x: F.transform(
+        F.sequence(F.lit(0), last(x)), lambda k: F.slice(x, k * _BLOCK + 1, F.lit(_BLOCK))))[0]
+
+    def pass_by(done: Column, block: Column) -> Column:
+        end = F.aggregate(block, done["at"], lambda at, item: step(at, item)[0])
+        return F.struct(end.alias("at"), F.concat(done["starts"], F.array(done["at"])).alias("starts"))
+
+    def gather(block: Column, start: Column) -> Column:
+        def merge(done: Column, item: Column) -> Column:
+            at, found = step(done["at"], item)
+            return F.struct(at.alias("at"), F.concat(done["found"], found).alias("found"))
+
+        none = F.array().cast(f"array<{kind}>")
+        return F.aggregate(block, F.struct(start.alias("at"), none.alias("found")), merge, lambda done: done["found"])
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    return F.transform(F.array(blocks), lambda x: F.zip_with(
+        x, F.aggregate(x, first, pass_by, lambda done: done["starts"]), gather))[0]
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -74,16 +114,28 @@ def _matches(text: Column, pattern: str) -> Column:
     pairs = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found,
                        lambda piece, match: F.struct(piece.alias("piece"), match.alias("match")))
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["piece"])
+    def place(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["piece"])
         end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("text"),
-                        F.right(pair["piece"], F.lit(_BEFORE)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return end, F.array(F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("text"),
+                                     F.right(pair["piece"], F.lit(_BEFORE)).alias("before")))
+
+    return F.when(text.rlike(pattern), F.flatten(_scan(pairs, _SPAN, place))).otherwise(F.array().cast(f"array<{_SPAN}>"))
+
 
-    none = F.array().cast(f"array<{_SPAN}>")
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+def _without(spans: Column, phones: Column) -> Column:
+    """``spans`` that begin outside of ``phones``. Spans hold no plus sign, with which
+    a phone begins, so one that overlaps a phone begins inside it."""
+    both = F.array_sort(F.concat(
+        F.transform(phones, lambda s: F.struct(s["start"], s["end"], F.lit(False).alias("loose"), s.alias("span"))),
+        F.transform(spans, lambda s: F.struct(s["start"], s["end"], F.lit(True).alias("loose"), s.alias("span")))))
+
+    def keep(at: Column, s: Column) -> tuple[Column, Column]:
+        free = s["loose"] & (s["start"] >= at)
+        return (F.when(s["loose"], at).otherwise(s["end"]),
+                F.when(free, F.array(s["span"])).otherwise(F.array().cast(f"array<{_SPAN}>")))
+
+    return F.when((F.size(spans) > 0) & (F.size(phones) > 0), F.flatten(_scan(both, _SPAN, keep))).otherwise(spans)
 
 
 def _digits(text: Column) -> Column:
@@ -104,7 +156,8 @@ def _votes(kind: str, span: Column) -> list[Column]:
     text, digits = span["text"], _digits(span["text"])
     vote = lambda yes: F.when(yes, YES).otherwise(NO)
     valid = {"email": ~text.contains(".."), "ip": text.rlike(_VALID_IP), "card": F.call_function("luhn_check", digits),
-             "phone": F.length(digits).between(9, 13)}[kind]
+             "phone": F.length(digits).between(9, 13),
+             "secret": text.rlike("[0-9].*[0-9].*[0-9]") & text.rlike("[A-Za-z]")}[kind]
     context = F.when(span["before"].rlike(CONTEXT[kind]), YES).when(span["before"].rlike(_OTHER_NUMBER), NO)
     return [vote(text.rlike(SHAPES[kind])), vote(valid), vote(text.rlike(GAZETTEER[kind])), context.otherwise(SILENT)]
 
@@ -120,24 +173,26 @@ def candidates(rows: DataFrame, text: str, name: str) -> DataFrame:
     votes). Base spans are the matches of the strict patterns that pass their
     check. Looser ones are sought in what the base spans leave. NULL counts as
     empty, without spans."""
-    temporary = [f"{name}_{x}" for x in ("text", *KINDS, "rest", "hidden", "local")]
-    whole, *strict, rest, hidden, local = temporary
-    out = rows.withColumn(whole, F.coalesce(F.col(text), F.lit("")))
-    patterns = dict(zip(KINDS, (_EMAIL, _IP, _DIGITS, _PHONE), strict=True))
-    out = out.withColumns({c: _matches(F.col(whole), patterns[k]) for k, c in zip(KINDS, strict, strict=True)})
-    base = {k: F.filter(F.col(c), lambda s: _is_base(k, s["text"])) for k, c in zip(KINDS, strict, strict=True)}
+    temporary = {x: unused(rows, f"_{x}") for x in ("text", *STRICT, "hidden", "local", "secret")}
+    column = {x: F.col(c) for x, c in temporary.items()}
+    whole = column["text"]
+    out = rows.withColumn(temporary["text"], F.coalesce(F.col(text), F.lit("")))
+    patterns = dict(zip(STRICT, (_EMAIL, _IP, _DIGITS, _PHONE), strict=True))
+    out = out.withColumns({temporary[k]: _matches(whole, p) for k, p in patterns.items()})
+    base = {k: F.filter(column[k], lambda s: _is_base(k, s["text"])) for k in STRICT}
     # Digit runs that are no valid card, but have a card's length.
-    cards = F.filter(F.col(strict[2]), lambda s: F.length(_digits(s["text"])).between(13, 19) & ~_is_base("card", s["text"]))
+    cards = F.filter(column["card"], lambda s: (F.length(_digits(s["text"])) <= 19) & ~_is_base("card", s["text"]))
     out = out.withColumns({
-        hidden: F.when(F.col(whole).contains("at]") | F.col(whole).contains("at)"), _matches(F.col(whole), _HIDDEN_EMAIL)),
-        local: _matches(F.col(whole), _LOCAL_PHONE),
+        temporary["hidden"]: F.when(whole.contains("at]") | whole.contains("at)"), _matches(whole, _HIDDEN_EMAIL)),
+        temporary["local"]: _matches(whole, _LOCAL_PHONE),
+        temporary["secret"]: F.filter(_matches(whole, _SECRET), lambda s: s["text"].rlike("[0-9]") & s["text"].rlike("[A-Za-z]")),
     })
-    covers = lambda s: ~F.exists(F.col(strict[3]), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    loose = {"email": F.coalesce(hidden, F.array().cast(f"array<{_SPAN}>")), "card": F.filter(cards, covers),
-             "phone": F.filter(F.col(local), covers)}
+    loose = {"email": F.coalesce(column["hidden"], F.array().cast(f"array<{_SPAN}>")),
+             "card": _without(cards, column["phone"]), "phone": _without(column["local"], column["phone"]),
+             "secret": column["secret"]}
     return out.withColumn(name, F.concat(
-        *[_judged(base[k], k, True) for k in KINDS], *[_judged(v, k, False) for k, v in loose.items()]
-    )).drop(*temporary)
+        *[_judged(base[k], k, True) for k in STRICT], *[_judged(v, k, False) for k, v in loose.items()]
+    )).drop(*temporary.values())
 
 
 @dataclass(frozen=True)
@@ -238,15 +293,21 @@ def listing(spans: Column) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in brackets, such as
     ``[EMAIL]``. Spans that overlap give one mark, that of the first."""
-    names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
+    names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS], F.lit(""))
+    end = F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit(len(KINDS)).alias("kind"))
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
-    def step(done: Column, s: Column) -> Column:
-        kept = F.array(text.substr(done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))), names[s["kind"]])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= done["at"], F.concat(done["parts"], kept)).otherwise(done["parts"]).alias("parts"))
-
-    whole = F.aggregate(
-        ordered, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), step,
-        lambda done: F.concat(F.array_join(done["parts"], ""), text.substr(done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    def step(at: Column, s: Column) -> tuple[Column, Column]:
+        """The text between the last span and this one, and this one's mark."""
+        piece = F.array(F.struct(at.alias("low"), s["start"].alias("high"), s["kind"].alias("kind")))
+        return F.greatest(at, s["end"]), F.when(s["start"] >= at, piece).otherwise(F.array().cast(f"array<{_PIECE}>"))
+
+    # A place in a text is found by counting from its start, so each block of pieces
+    # is cut from the text first, and the pieces from the block.
+    blocks = F.transform(
+        F.filter(_scan(F.concat(ordered, F.array(end)), _PIECE, step), lambda b: F.size(b) > 0),
+        lambda b: F.struct(b.alias("pieces"), b[0]["low"].alias("low"), text.substr(
+            b[0]["low"] + 1, F.element_at(b, -1)["high"] - b[0]["low"]).alias("text")))
+    written = F.transform(blocks, lambda b: F.array_join(F.transform(b["pieces"], lambda p: F.concat(
+        b["text"].substr(p["low"] - b["low"] + 1, p["high"] - p["low"]), names[p["kind"]])), ""))
+    return F.when(F.size(spans) > 0, F.array_join(written, "")).otherwise(text)

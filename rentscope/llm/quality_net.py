@@ -116,6 +116,8 @@ def fit(texts: list[bytes], good: np.ndarray, passes: int = 14, seed: int = 7, b
         rng.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32),
         np.zeros(FILTERS, np.float32), rng.normal(0, 0.5, FILTERS + 1).astype(np.float32), np.zeros(1, np.float32),
     )
+    if not texts:
+        net.weights[:] = 0
     chunks, rooms = [], []  # the bytes of each chunk, and how many positions hold text
     for text in texts:
         starts = chunk_starts(len(text))
@@ -155,10 +157,11 @@ def fit(texts: list[bytes], good: np.ndarray, passes: int = 14, seed: int = 7, b
     return net
 
 
-def learn(documents: DataFrame, labels: DataFrame, sample: int = 3000, longest: int = 1 << 20) -> Network:
+def learn(documents: DataFrame, labels: DataFrame, sample: int = 3000, longest: int = 1 << 16) -> Network:
     """A network from ``labels`` (doc_id, quality 0 or 1) of ``documents``
     (doc_id, text). Uses the texts of at most ``sample`` labelled ids, chosen by
-    a hash of the id, and none over ``longest`` bytes."""
+    a hash of the id, and none over ``longest`` bytes, so the driver holds their
+    product at most."""
     chosen = labelled_sample(labels, "quality", sample)
     rows = (
         documents.select("doc_id", "text")

@@ -11,18 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm import decontamination, jobs, mixing, ngram_join, pii, quality_rules
+from rentscope.llm.columns import unused
 from rentscope.sources.stage import materialise
 from rentscope.sources.tables import read_table
 
 
-def unused(docs: DataFrame, name: str) -> str:
-    """``name``, with underscores added until no column has it."""
-    taken = {c.lower() for c in docs.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     rules = jobs.quality_rules_for(spark, source_dir)
@@ -74,9 +67,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace personal data in the texts with marks such as ``[EMAIL]``. All
     documents stay; NULL texts stay NULL."""
-    model = pii.fit(pii.candidates(docs.select("text"), "text", "spans"), "spans")
     name = unused(docs, "spans")
-    found = pii.candidates(docs, "text", name)
+    found = materialise(pii.candidates(docs, "text", name))
+    model = pii.fit(found, name)
     return with_text(found, pii.redact(F.col("text"), pii.accepted(F.col(name), model))).drop(name)
 
 

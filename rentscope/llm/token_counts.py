@@ -8,7 +8,8 @@ go to the path whose last piece starts first, as in the Unigram model of the
 
 Scale: texts are handled on their own in Arrow batches, without a shuffle.
 Words recur, so each Python worker remembers the counts of up to
-``REMEMBERED`` words; the automaton is built once per worker.
+``REMEMBERED`` words of at most ``SHORT`` characters; the automaton is built once
+per worker.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"  # stands for a space in vocabularies
-REMEMBERED = 1_000_000
+REMEMBERED, SHORT = 1_000_000, 32
 
 Vocabulary = tuple[tuple[str, float], ...]
 
@@ -88,9 +89,11 @@ class Counter:
         for word in text.removeprefix(" ").split(" "):
             tokens = known.get(word)
             if tokens is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                tokens = known[word] = self.count_word(SPACE + word)
+                tokens = self.count_word(SPACE + word)
+                if len(word) <= SHORT:
+                    if len(known) >= REMEMBERED:
+                        known.clear()
+                    known[word] = tokens
             total += tokens
         return total
 

@@ -134,7 +134,7 @@ def test_contained_items(spark):
     found = frame(spark, texts).select("doc_id", decontamination.contained_items(F.col("text"), block).alias("x"))
     assert {r.doc_id: [(i.item_id, i.containment) for i in r.x] for r in found.where("size(x) > 0").collect()} == {
         len(ODD): [(1, 1.0)], len(ODD) + 2: [(1, 1.0)]}
-    assert list(decontamination.item_blocks(items.where("item_id > 1"))) == []
+    assert list(decontamination.item_blocks(items.where("item_id > 2"))) == []
 
 
 def test_personal_data_places(spark):
