@@ -20,9 +20,9 @@ square of the number of different near copies in it, never with exact copies.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,7 @@ from rentscope.sources.stage import materialise
 #: Words in a shingle, and the least similarity, as a whole number so that limits
 #: are exact, where a caller names no others.
 WIDTH, PERCENT = 4, 85
-DIMENSIONS, FANOUT, BLOCK = 32, 16, 256
+DIMENSIONS, FANOUT, BLOCK = 512, 16, 256
 LONGEST = 4096
 BROADCAST = 500_000  # rows of four numbers
 _U = np.uint64
@@ -124,6 +124,15 @@ def count_vector(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((shingles & _U(DIMENSIONS - 1)).astype(np.int64), minlength=DIMENSIONS)
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """A count vector in as few bytes per cell as its largest count needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
+def unpacked(vector: bytes) -> np.ndarray:
+    return np.frombuffer(vector, f"u{len(vector) // DIMENSIONS}").astype(np.int32)
+
+
 def possible_links(tree: CountTree) -> list[tuple[int, int]]:
     """Enough pairs that the bound allows to connect all that such pairs connect."""
     root = np.arange(len(tree.sizes))
@@ -198,23 +207,32 @@ def _emit_texts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows in the order of (key, set_id), those whose key several classes have,
-    each once."""
-    held = pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 2, names=["key", "set_id"])
-    last = None  # the key before ``held``
-    for batch in batches:
-        rows = pa.concat_batches([held, batch.cast(held.schema)])
-        pairs = np.stack([rows.column(0).to_numpy(), rows.column(1).to_numpy()])
-        rows = rows.filter(pa.array(np.concatenate([[True], (pairs[:, 1:] != pairs[:, :-1]).any(0)])[: rows.num_rows]))
-        if rows.num_rows < 2:
-            held = rows
+    each once, with a name for those classes in place of the key: near copies share
+    many keys, and their names are equal. A key with more than ``LONGEST`` classes
+    may keep its own."""
+    held = np.zeros((2, 0), np.int64)  # the last key's rows so far
+    spilled = None  # the last key, if part of its rows was given out
+    for batch in chain(batches, [None]):
+        rows = held if batch is None else np.concatenate([held, [c.to_numpy() for c in batch.columns]], 1)
+        if not rows.shape[1]:
+            continue
+        rows = rows[:, np.concatenate([[True], (rows[:, 1:] != rows[:, :-1]).any(0)])]
+        starts = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+        whole = batch is None or rows.shape[1] - starts[-1] > LONGEST
+        held = rows[:, rows.shape[1] if whole else starts[-1] :]
+        starts = starts if whole else starts[:-1]
+        if not len(starts):
             continue
-        keys = rows.column(0).to_numpy()
-        same = keys[1:] == keys[:-1]
-        keep = np.concatenate([[keys[0] == last], same]) | np.concatenate([same, [False]])
-        yield rows.slice(0, len(keys) - 1).filter(pa.array(keep[:-1]))
-        last, held = keys[-2], rows.slice(len(keys) - 1)
-    if held.num_rows and held.column(0)[0].as_py() == last:
-        yield held
+        keys, ids = rows[:, : rows.shape[1] - held.shape[1]]
+        sizes = np.diff(np.append(starts, len(ids)))
+        names = np.add.reduceat(words.mix(ids.view(_U)), starts).view(np.int64)
+        own = keys[starts] == spilled
+        if whole and batch is not None:
+            own[-1], spilled = True, keys[-1]
+        names = np.where(own, keys[starts], names)
+        kept = np.repeat((sizes > 1) | own, sizes)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(names, sizes)[kept]), pa.array(ids[kept])], names=["key", "set_id"])
 
 
 class Forest:
@@ -250,20 +268,17 @@ def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
     first one: that compares more than needed later on, and misses nothing."""
     held: list[np.ndarray] | None = None  # key, set_id, size and vector of the last key's rows
     leader = None  # (key, set_id) of a key that is too long to hold
-    seen: set[bytes] = set()
     forest = Forest()
 
     def of_run(ids: np.ndarray, sizes: np.ndarray, points: np.ndarray) -> np.ndarray:
-        name = ids.tobytes() if len(ids) < 8 else hashlib.blake2b(ids.tobytes(), digest_size=16).digest()
-        if len(ids) < 2 or name in seen:
+        if len(ids) < 2:
             return np.zeros((0, 2), np.int64)
-        seen.add(name)
         return ids[np.array(possible_links(CountTree(points, sizes, percent)), np.int64).reshape(-1, 2)]
 
     for batch in batches:
         if not batch.num_rows:
             continue
-        vectors = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.int32).reshape(-1, DIMENSIONS)
+        vectors = np.stack([unpacked(v) for v in batch.column(3).to_pylist()])
         rows = [batch.column(k).to_numpy() for k in range(3)] + [vectors]
         if held is not None:
             rows = [np.concatenate(x) for x in zip(held, rows, strict=True)]
@@ -300,12 +315,13 @@ def link_classes(texts: DataFrame, vectors: DataFrame, width: int, percent: int)
     set_id, n_shingles and counts of each class."""
     rows = texts.mapInArrow(lambda x: _emit_signatures(x, width, percent), "key long, set_id long")
     shared = rows.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_shared, "key long, set_id long")
+    shared = shared.dropDuplicates(["key", "set_id"])
     possible = (
         shared.join(vectors, "set_id").select("key", "set_id", "n_shingles", "counts")
         .repartition("key").sortWithinPartitions("key", "set_id")
         .mapInArrow(lambda x: _possible(x, percent), "src long, dst long")
     )
-    near = connected_components(possible.distinct())
+    near = connected_components(materialise(possible.distinct()))
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     placed = near.join(blocks, "component").select(
         F.col("node").alias("set_id"), "component", "n_blocks",
@@ -339,13 +355,14 @@ def group_similar(
 
     @arrow_udf("n_shingles long, set_id long, counts binary")
     def describe(column: pa.Array) -> pa.Array:
-        return pa.array(({"n_shingles": len(s), "set_id": set_id(s), "counts": count_vector(s).astype(np.int32).tobytes()}
+        return pa.array(({"n_shingles": len(s), "set_id": set_id(s), "counts": packed(count_vector(s))}
                          for s in words.shingle_sets(column, width)), kind)
 
     marked = materialise(
         documents.select(F.col(doc_id).alias("doc_id"), describe(F.col(text)).alias("s")).select("doc_id", "s.*"))
     vectors = marked.where("set_id IS NOT NULL").select("set_id", "n_shingles", "counts").dropDuplicates(["set_id"])
-    labels = connected_components(link_classes(documents.select(text), vectors, width, percent)).withColumnRenamed("node", "set_id")
+    linked = materialise(link_classes(documents.select(text), vectors, width, percent))
+    labels = connected_components(linked).withColumnRenamed("node", "set_id")
     classes = marked.groupBy("set_id").agg(F.min("doc_id").alias("first"))
     classes = classes.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
