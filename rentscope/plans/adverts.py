@@ -11,7 +11,7 @@ from rentscope.operators.components import connected_components
 from rentscope.plans import inputs
 from rentscope.sources import documents
 from rentscope.sources.schemas import ROOM_ADVERTS
-from rentscope.sources.stage import record, write_stage
+from rentscope.sources.stage import materialise, record, write_stage
 from rentscope.sources.workspace import table_location
 from rentscope.streaming.current import stream_latest_adverts, withdrawn_adverts
 
@@ -45,21 +45,30 @@ def merge_crawls(adverts: DataFrame, path: str) -> DataFrame:
 
 
 def merge_advert_recrawls(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per advert id with its latest crawl, over all crawls seen so far;
-    input that restates earlier crawls changes nothing."""
-    return merge_crawls(inputs.adverts(spark, source_dir), table_location(spark, source_dir, "advert_crawls"))
+    """Write the current adverts: one row per advert id with its latest crawl, over all
+    crawls seen so far; input that restates earlier crawls changes nothing."""
+    merged = merge_crawls(inputs.adverts(spark, source_dir), table_location(spark, source_dir, "advert_crawls"))
+    return write_stage(merged, table_location(spark, source_dir, "current_adverts"))
 
 
-def export_advert_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+def export_advert_documents(
+    spark: SparkSession, source_dir: str, connector: str | None = None, options: dict[str, str] | None = None
+) -> DataFrame:
     """Upsert adverts, keyed by their flattened id, into the document
-    collection; rows without an id are counted in a report table."""
+    collection; rows without an id are counted in a report table. With a
+    ``connector`` (such as ``mongodb``) and its ``options``, documents go to that
+    store, and the ones sent are returned; else the whole collection is."""
     adverts = inputs.adverts(spark, source_dir).withColumn("_id", first_element("_id"))
     skipped = adverts.where(F.col("_id").isNull()).agg(F.count(F.lit(1)).alias("skipped_null_id"))
     write_stage(skipped, table_location(spark, source_dir, "document_export_report"))
     cols = [f.name for f in ROOM_ADVERTS.fields if f.name != "_id"]
     newest = adverts.where(F.col("_id").isNotNull()).groupBy("_id").agg(
-        F.max_by(F.struct(*cols), _crawl_rank()).alias("r")
+        F.max_by(F.struct(*cols), F.struct(_crawl_rank(), *cols)).alias("r")
     ).select("_id", *[F.col("r")[c].alias(c) for c in cols])
+    if connector:
+        newest = materialise(newest)
+        documents.write_documents(newest, connector, options or {})
+        return newest
     return documents.store_documents(newest, table_location(spark, source_dir, "advert_documents"))
 
 

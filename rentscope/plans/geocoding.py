@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rentscope.functions.postcodes import needs_lookup
 from rentscope.operators import geocode, replies
 from rentscope.plans import inputs
-from rentscope.sources.stage import BATCH, run_number, table_exists, write_batch, write_stage
+from rentscope.sources.stage import BATCH, table_exists, write_batch, write_stage
+from rentscope.sources.versions import run_number
 from rentscope.sources.workspace import table_location
 
 
@@ -26,10 +27,11 @@ def geocode_cache(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_geocode_cache(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One cached postcode per coordinate pair from the reply log, merged into
-    the cache table; outages stay apart from genuine misses."""
+    """Write the cache table: one postcode per coordinate pair, from all replies seen
+    so far; outages stay apart from genuine misses."""
     parsed = replies.parse_replies(inputs.replies(spark, source_dir))
-    return replies.store_replies(parsed, table_location(spark, source_dir, "geocoder_replies_seen"))
+    cache = replies.store_replies(parsed, table_location(spark, source_dir, "geocoder_replies_seen"))
+    return write_stage(cache, table_location(spark, source_dir, "geocode_cache"))
 
 
 def repair_zipcodes_from_replies(spark: SparkSession, source_dir: str) -> DataFrame:

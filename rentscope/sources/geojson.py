@@ -71,8 +71,9 @@ def write_features(features: DataFrame, column: str, path: str) -> None:
     def collection(batches):
         start = '{"type": "FeatureCollection", "features": ['
         for batch in batches:
-            for text in batch[0].to_pylist():
-                yield pa.record_batch([[start + text]], ["value"])
+            if batch.num_rows:
+                first, *rest = batch[0].to_pylist()
+                yield pa.record_batch([[start + first, *["," + text for text in rest]]], ["value"])
                 start = ","
         if start == ",":
             yield pa.record_batch([["]}"]], ["value"])

@@ -2,25 +2,25 @@
 
 ``write_stage`` replaces a Parquet table and hands back a DataFrame that reads
 it, so later steps start from the written files instead of recomputing the
-plan that produced them.
+plan that produced them. Results of earlier runs stay readable.
 
 A ``ChangeTable`` keeps one row per key without a table format: every batch
 appends its changes as a partition of its own, and reading picks each key's
 highest-ranked change. No batch touches what an earlier one wrote, and a batch
 that runs again replaces only its own partition, so neither a lost executor nor a
-replayed micro-batch can harm stored rows. ``compact`` copies the current rows to
-a fresh folder when many batches have piled up.
+replayed micro-batch can harm stored rows. ``compact`` moves the
+table to a folder without outdated changes when many batches have piled up.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.sources.versions import current_folder, new_folder, read_current, run_number, switch
 from rentscope.sources.workspace import checkpoint_base
 
 BATCH = "_batch"
@@ -28,12 +28,17 @@ DELETED = "_deleted"
 
 
 def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return a reader."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Replace the Parquet table at ``path`` with ``df`` and return a reader. What an
+    earlier call returned keeps its rows, and if this one fails the table does."""
+    folder = new_folder()
+    df.write.partitionBy(*partition_by).parquet(f"{path}/{folder}")
+    switch(df.sparkSession, path, folder)
+    return df.sparkSession.read.parquet(f"{path}/{folder}")
+
+
+def read_stage(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``write_stage`` last wrote at ``path``."""
+    return read_current(spark, path)
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -79,11 +84,6 @@ def write_batch(df: DataFrame, path: str, batch: int) -> None:
     )
 
 
-def run_number() -> int:
-    """A batch number for a job's run: later runs get higher ones."""
-    return time.time_ns()
-
-
 @dataclass(frozen=True)
 class ChangeTable:
     """A table at ``path`` with one current row per ``keys``: the change with the
@@ -94,18 +94,22 @@ class ChangeTable:
     keys: tuple[str, ...]
     rank: tuple[str, ...] = ()
 
+    def folder(self, spark: SparkSession) -> str:
+        """Where the changes are now."""
+        return current_folder(spark, self.path) or f"{self.path}/data/first"
+
     def add(self, changes: DataFrame, batch: int | None = None) -> None:
         """Append ``changes`` as one batch (a micro-batch's id, or a new run)."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        write_batch(changes, self.path, run_number() if batch is None else batch)
+        write_batch(changes, self.folder(changes.sparkSession), run_number() if batch is None else batch)
 
     def exists(self, spark: SparkSession) -> bool:
-        return table_exists(spark, self.path)
+        return table_exists(spark, self.folder(spark))
 
     def changes(self, spark: SparkSession) -> DataFrame:
         """Every stored change, with ``_deleted`` and ``_batch``."""
-        return spark.read.parquet(self.path)
+        return spark.read.parquet(self.folder(spark))
 
     def latest(self, changes: DataFrame) -> DataFrame:
         """The winning change of each key, deletions included."""
@@ -117,11 +121,16 @@ class ChangeTable:
         """The current rows."""
         return self.latest(self.changes(spark)).where(~F.col(DELETED)).drop(DELETED, BATCH)
 
-    def compact(self, spark: SparkSession, path: str) -> ChangeTable:
-        """Copy each key's winning change, deletions included, to a table in the new
-        folder ``path``; the old one stays for whoever still reads it."""
-        self.latest(self.changes(spark)).write.partitionBy(BATCH).parquet(path)
-        return ChangeTable(path, self.keys, self.rank)
+    def compact(self, spark: SparkSession) -> None:
+        """Leave out the changes that later ones have replaced. The last batch stays
+        whole, with what it met, so a stream that has to repeat it gets the same
+        result. Run it while no job writes to the table; readers may go on."""
+        changes = self.changes(spark)
+        last = changes.agg(F.max(BATCH)).first()[0]
+        kept = self.latest(changes.where(F.col(BATCH) < last)).unionByName(changes.where(F.col(BATCH) == last))
+        folder = new_folder()
+        kept.write.partitionBy(BATCH).parquet(f"{self.path}/{folder}")
+        switch(spark, self.path, folder)
 
 
 def record(rows: DataFrame, path: str) -> DataFrame:

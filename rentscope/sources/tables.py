@@ -27,11 +27,6 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(source_dir, name))
 
 
-def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """Reload a stage or result table written by ``write_stage``."""
-    return spark.read.parquet(path)
-
-
 def read_json_records(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Line-delimited JSON records; pass a schema to skip the inference scan."""
     reader = spark.read

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 # Layout version of the stored tables and checkpoints; a new layout starts
 # from empty tables instead of reading ones written in an older layout.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 _local_base: dict[int, str] = {}
 _lock = threading.Lock()

@@ -1,6 +1,7 @@
 """Structured Streaming jobs over the advert topic.
 
-Every job reads the topic as a stream, keeps its progress in a checkpoint
+A job reads the topic table of its source folder, or the stream of topic
+``records`` that it is given, such as a broker subscription. Every job keeps its progress in a checkpoint
 under the session's shared checkpoint folder and writes through a sink that
 makes a replayed micro-batch harmless: the Parquet file sink (its commit log
 makes appends exactly-once), Spark's state stores, or ``foreachBatch`` writes of

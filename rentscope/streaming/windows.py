@@ -61,8 +61,9 @@ def hourly_counts(records: DataFrame, allowed_lateness: str | None = None) -> tu
     return counts, keys
 
 
-def stream_hourly_advert_counts(spark: SparkSession, source_dir: str,
-                                allowed_lateness: str | None = None) -> DataFrame:
+def stream_hourly_advert_counts(
+    spark: SparkSession, source_dir: str, allowed_lateness: str | None = None, records: DataFrame | None = None
+) -> DataFrame:
     """Records per UTC hour of their create time, with valid, deleted and
     distinct-key counts. By default late records are counted in their own
     hour however late: no watermark drops them, and the hourly state stays
@@ -70,7 +71,7 @@ def stream_hourly_advert_counts(spark: SparkSession, source_dir: str,
     de-duplicates (hour, key) pairs in its state store."""
     counts_path = table_location(spark, source_dir, "hourly_counts/records")
     keys_path = table_location(spark, source_dir, "hourly_counts/keys")
-    counts, keys = hourly_counts(topic_stream(spark, source_dir), allowed_lateness)
+    counts, keys = hourly_counts(topic_stream(spark, source_dir, records), allowed_lateness)
     hours = follow_totals(counts, counts_path, "window_start",
                           checkpoint_location(spark, source_dir, "hourly_counts_records"))
     distinct = follow_totals(keys, keys_path, "window_start",
@@ -145,11 +146,11 @@ def _late_view(late: DataFrame) -> DataFrame:
     )
 
 
-def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_late_arrivals(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Report topic records that arrived more than an hour behind records
     written before them in their partition."""
     path = table_location(spark, source_dir, "late_arrivals")
-    follow_late_arrivals(topic_stream(spark, source_dir), path, checkpoint_location(spark, source_dir, "late_arrivals"))
+    follow_late_arrivals(topic_stream(spark, source_dir, records), path, checkpoint_location(spark, source_dir, "late_arrivals"))
     return _late_view(read_or_empty(spark, f"{path}/late", LATE))
 
 
@@ -175,12 +176,13 @@ def postcode_rent_averages(records: DataFrame, retry_window: str | None = None)
         F.count(F.lit(1)).alias("n_records"), F.avg(first_number("rent")).alias("avg_rent"))
 
 
-def stream_postcode_rent_averages(spark: SparkSession, source_dir: str,
-                                  retry_window: str | None = None) -> DataFrame:
+def stream_postcode_rent_averages(
+    spark: SparkSession, source_dir: str, retry_window: str | None = None, records: DataFrame | None = None
+) -> DataFrame:
     """Running record count and average asking rent per postcode; retried
     messages (equal key and value bytes) count once through the stream's
     de-duplication state."""
-    averages = postcode_rent_averages(topic_stream(spark, source_dir), retry_window)
+    averages = postcode_rent_averages(topic_stream(spark, source_dir, records), retry_window)
     path = table_location(spark, source_dir, "postcode_rent_averages")
     table = follow_totals(averages, path, "postalCode",
                           checkpoint_location(spark, source_dir, "postcode_rent_averages"))

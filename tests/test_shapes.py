@@ -59,10 +59,11 @@ def test_features_match_documents(spark, small):
 
 
 def test_unreadable_documents_are_reported(spark, small):
+    from rentscope.sources.stage import read_stage
     from rentscope.sources.workspace import table_location
 
     shape_jobs.read_geojson_features(spark, small)
-    bad = {r.doc_id for r in spark.read.parquet(table_location(spark, small, "geojson_unreadable")).collect()}
+    bad = {r.doc_id for r in read_stage(spark, table_location(spark, small, "geojson_unreadable")).collect()}
     broken = set()
     for doc in documents(small):
         try:

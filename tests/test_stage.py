@@ -6,22 +6,50 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentscope.sources.documents import document_table, store_documents
-from rentscope.sources.stage import ChangeTable, write_stage
+from rentscope.sources.stage import ChangeTable, read_stage, write_stage
+from rentscope.sources.versions import superseded
 
 
 def test_write_stage_replaces(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
-    write_stage(spark.range(5), path)
+    first = write_stage(spark.range(5), path)
     assert write_stage(spark.range(3), path).count() == 3
+    assert first.count() == 5, "an earlier result stays readable"
+    broken = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        write_stage(broken, path)
+    assert read_stage(spark, path).count() == 3, "a failed write changes nothing"
+    assert [spark.read.parquet(p).count() for p in superseded(spark, path)] == [5]
+
+
+def test_jobs_leave_earlier_results_readable(spark, small):
+    from rentscope.plans.long_term import clean_long_term_adverts
+
+    first, second = clean_long_term_adverts(spark, small), clean_long_term_adverts(spark, small)
+    assert first.count() == second.count() > 0
+
+
+def test_result_tables_are_stored(spark, odd):
+    """Two runs over the same input leave the tables that the jobs return."""
+    from rentscope.plans import adverts, geocoding, topic
+    from rentscope.sources.workspace import table_location
+
+    for job, name in ((topic.advert_version_history, "advert_version_history"),
+                      (geocoding.build_geocode_cache, "geocode_cache"), (adverts.merge_advert_recrawls, "current_adverts")):
+        first, second = job(spark, odd), job(spark, odd)
+        stored = read_stage(spark, table_location(spark, odd, name))
+        assert stored.count() == first.count() > 0
+        assert stored.exceptAll(first).count() == 0 == second.exceptAll(first).count()
 
 
 def test_changes_insert_replace_delete_and_replay(spark, scratch_dir):
     table = ChangeTable(os.path.join(scratch_dir, "keyed"), ("k",))
     table.add(spark.createDataFrame([(i, f"v{i}") for i in range(100)], "k long, v string"), 1)
-    files = set(glob.glob(f"{table.path}/_batch=1/*"))
+    files = set(glob.glob(f"{table.folder(spark)}/_batch=1/*"))
     change = spark.createDataFrame([(1, "new", False), (2, None, True), (500, "added", False)],
                                    "k long, v string, _deleted boolean")
     table.add(change, 2)
@@ -30,9 +58,14 @@ def test_changes_insert_replace_delete_and_replay(spark, scratch_dir):
     table.add(change, 2)
     assert {r.k: r.v for r in table.rows(spark).collect()} == rows
     assert table.changes(spark).count() == 103
-    assert set(glob.glob(f"{table.path}/_batch=1/*")) == files, "stored batches stay as they are"
-    small = table.compact(spark, os.path.join(scratch_dir, "compact"))
-    assert {r.k: r.v for r in small.rows(spark).collect()} == rows and small.changes(spark).count() == 101
+    assert set(glob.glob(f"{table.folder(spark)}/_batch=1/*")) == files, "stored batches stay as they are"
+    table.add(change.where("k = 1").withColumn("v", F.lit("newest")), 3)
+    rows, before = {**rows, 1: "newest"}, table.rows(spark)
+    table.compact(spark)
+    assert {r.k: r.v for r in table.rows(spark).collect()} == {r.k: r.v for r in before.collect()} == rows
+    assert table.changes(spark).count() == 102, "of batches 1 and 2 one change a key, and all of batch 3"
+    table.add(change.where("k = 500").withColumn("v", F.lit("later")), 4)
+    assert {r.k: r.v for r in table.rows(spark).collect()} == {**rows, 500: "later"}
 
 
 def test_document_collection_is_keyed_by_id(spark, scratch_dir):
@@ -41,6 +74,7 @@ def test_document_collection_is_keyed_by_id(spark, scratch_dir):
     docs = spark.createDataFrame([("a", "x", t0), ("b", "y", t0)], "_id string, title string, crawledAt timestamp")
     store_documents(docs, path)
     store_documents(docs, path)
+    assert document_table(path).changes(spark).count() == 2, "known documents are not written again"
     newer = spark.createDataFrame([("a", "x2", t1), ("b", "old", None), ("c", "z", t0)],
                                   "_id string, title string, crawledAt timestamp")
     rows = {r._id: r.title for r in store_documents(newer, path).collect()}
@@ -64,7 +98,7 @@ def test_export_counts_skipped_rows(spark, odd):
     docs = export_advert_documents(spark, odd)
     raw = spark.read.parquet(os.path.join(odd, "room_adverts.parquet"))
     assert docs.count() == raw.select(F.get("_id", 0).alias("i")).where("i IS NOT NULL").distinct().count()
-    skipped = spark.read.parquet(table_location(spark, odd, "document_export_report")).first()[0]
+    skipped = read_stage(spark, table_location(spark, odd, "document_export_report")).first()[0]
     assert skipped == raw.where(F.get("_id", 0).isNull()).count()
     assert document_table(table_location(spark, odd, "advert_documents")).rows(spark).count() == docs.count()
 

@@ -189,3 +189,42 @@ def test_bounded_state_options_equal_exact_when_nothing_is_late(spark, medium, s
     cols, rows = duckdb_rows(reference_sql("stream_postcode_rent_averages"), medium)
     ok, msg = same_rows(table.rows(spark).select("postalCode", "n_records", "avg_rent"), cols, rows)
     assert ok, msg
+
+
+STREAM_JOBS = {
+    "land": landing.land_advert_topic, "decode": landing.stream_decode_adverts, "latest": current.stream_latest_adverts,
+    "retries": current.stream_dedupe_retries, "comparison": current.stream_market_comparison,
+    "hours": windows.stream_hourly_advert_counts, "late": windows.stream_late_arrivals,
+    "rents": windows.stream_postcode_rent_averages,
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_JOBS))
+def test_jobs_follow_a_limited_stream(spark, small, medium, scratch_dir, name):
+    """A stream of one file per micro-batch gives what the whole table gives at once."""
+    small = medium if name == "late" else small  # the small topic has no late record
+    tables = os.path.join(scratch_dir, "tables")
+    os.makedirs(os.path.join(tables, "topic"))
+    for table in ("stay_listings", "postcode_centres"):
+        os.symlink(os.path.join(small, f"{table}.parquet"), os.path.join(tables, f"{table}.parquet"))
+    split_topic(small, os.path.join(tables, "topic"), 3)
+    stream = read_topic_files(spark, os.path.join(tables, "topic"), 1)
+    got = STREAM_JOBS[name](spark, tables, records=stream)
+    whole = STREAM_JOBS[name](spark, small).select(*got.columns)
+    ok, message = same_rows(got, got.columns, [tuple(r) for r in whole.collect()])
+    assert ok and got.count() > 0, message
+
+
+def test_stream_goes_on_after_compaction(spark, medium, two_waves, scratch_dir):
+    topic_dir, second_wave = two_waves
+    path, checkpoint = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "ckpt")
+    current.follow_adverts(read_topic_files(spark, topic_dir, 1), path, checkpoint)
+    table = current.current_table(path)
+    stored = table.changes(spark).count()
+    table.compact(spark)
+    assert table.changes(spark).count() < stored
+    second_wave()
+    current.follow_adverts(read_topic_files(spark, topic_dir, 1), path, checkpoint)
+    cols, rows = duckdb_rows(reference_sql("stream_latest_adverts"), medium)
+    ok, message = same_rows(table.rows(spark), cols, rows)
+    assert ok, message
