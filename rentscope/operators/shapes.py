@@ -16,9 +16,11 @@ from rentscope.sources.stage import materialise
 
 POLYGON = "array<array<array<double>>>"
 MULTI_POLYGON = "array<array<array<array<double>>>>"
-# Largest shape grid broadcast to every executor, counted in polygon
-# vertices (16 bytes each as two doubles): about 100 MB.
-BROADCAST_MAX_VERTICES = 6_000_000
+# Largest shape grid broadcast to every executor, counted in edges (32 bytes each
+# as four doubles): about 100 MB.
+BROADCAST_MAX_EDGES = 3_000_000
+# Degrees by which edges near a cell's side count as in it, far above rounding errors.
+MARGIN = 1e-9
 # Keys over which points without a place are spread.
 NULL_KEY_SPREAD = 1024
 
@@ -118,34 +120,74 @@ def in_any_polygon(polygons: Column, x: Column, y: Column) -> Column:
     return F.exists(polygons, lambda p: in_polygon(p, x, y))
 
 
-def bounding_box(polygons: Column) -> Column:
-    """struct(x0, y0, x1, y1) over the outer rings of all polygons."""
-    pts = F.flatten(F.transform(polygons, lambda p: p[0]))
-    xs = F.transform(pts, lambda q: q[0])
-    ys = F.transform(pts, lambda q: q[1])
-    return F.struct(
-        F.array_min(xs).alias("x0"), F.array_min(ys).alias("y0"),
-        F.array_max(xs).alias("x1"), F.array_max(ys).alias("y1"),
-    )
+def _outlines(shapes: DataFrame) -> DataFrame:
+    """One row per corner of every ring: the ring (shape, polygon, ring), the edge from
+    this corner to the next one (xi, yi, xj, yj), and the x before it (xh)."""
+    rings = shapes.select("_shape", F.posexplode("polygons").alias("polygon", "rings"))
+    rings = rings.select("_shape", "polygon", F.posexplode("rings").alias("ring", "points")).withColumn("n", F.size("points"))
+
+    def corner(point: Column, i: Column) -> Column:
+        after = F.element_at("points", F.pmod(i + 1, F.col("n")) + 1)
+        before = F.element_at("points", F.pmod(i - 1, F.col("n")) + 1)
+        return F.struct(point[0].alias("xi"), point[1].alias("yi"), after[0].alias("xj"), after[1].alias("yj"),
+                        before[0].alias("xh"))
+
+    return rings.select("_shape", "polygon", "ring", F.explode(F.transform("points", corner)).alias("c")).select(
+        "_shape", "polygon", "ring", "c.*")
 
 
 def shape_cells(shapes: DataFrame, cell_deg: float, payload: list[str]) -> DataFrame:
-    """One row per grid cell listing the shapes whose bounding box meets it.
+    """One row per grid cell (cx, cy) with what is needed to tell which shapes contain
+    a point in it. ``shapes`` needs ``polygons``; ``payload`` names the columns
+    carried with each shape.
+
+    A point is inside a ring if a line from it to the right crosses an odd number of
+    edges. A cell keeps the ``edges`` whose box meets it. An edge further right is
+    crossed if just one of its ends is above the point. Where two such edges join,
+    their common end cancels out, so only ends where the outline passes the cell's
+    column count: those in the cell's row are kept as ``ends``, and ``inside`` says
+    whether the number of those above the row is odd. A cell within a shape thus
+    holds no geometry at all."""
+    shapes = materialise(shapes.withColumn("_shape", F.monotonically_increasing_id()))
+    place = lambda v: F.floor(v / F.lit(cell_deg)).cast("long")
+    # An edge lies to the right of the columns before this one.
+    column = lambda a, b: place(F.least(a, b) - MARGIN)
+    part = ["_shape", "polygon", "ring"]
+    corners = _outlines(shapes).withColumns({"own": column(F.col("xi"), F.col("xj")), "last": column(F.col("xh"), F.col("xi"))})
+    edge = F.struct("xi", "yi", "xj", "yj")
+    edges = corners.where("yi != yj").select(
+        *part, edge.alias("edge"), F.explode(F.sequence("own", place(F.greatest("xi", "xj") + MARGIN))).alias("cx"),
+        F.sequence(place(F.least("yi", "yj")), place(F.greatest("yi", "yj"))).alias("rows"),
+    ).select(*part, "cx", F.explode("rows").alias("cy"), "edge")
+    ends = corners.where("own != last").select(
+        *part, F.explode(F.sequence(F.least("own", "last"), F.greatest("own", "last") - 1)).alias("cx"),
+        place(F.col("yi")).alias("cy"), F.col("yi").alias("end"))
+    # An outline passes a column an even number of times: between the first and second,
+    # third and fourth ... an odd number of ends is above.
+    passes = ends.groupBy(*part, "cx").agg(F.array_sort(F.collect_list("cy")).alias("rows"))
+    spans = F.transform(F.sequence(F.lit(0), F.size("rows") - 1, F.lit(2)), lambda k: F.struct(
+        F.get("rows", k).alias("low"), F.get("rows", k + 1).alias("high")))
+    inner = passes.select(*part, "cx", F.explode(spans).alias("s")).where("s.low < s.high").select(
+        *part, "cx", F.explode(F.sequence(F.col("s.low"), F.col("s.high") - 1)).alias("cy"), F.lit(True).alias("inside"))
+    parts = (
+        edges.unionByName(ends, allowMissingColumns=True).unionByName(inner, allowMissingColumns=True)
+        .groupBy(*part, "cx", "cy")
+        .agg(F.coalesce(F.max("inside"), F.lit(False)).alias("inside"), F.collect_list("end").alias("ends"),
+             F.collect_list("edge").alias("edges"))
+    )
+    polygons = parts.groupBy("_shape", "polygon", "cx", "cy").agg(
+        F.collect_list(F.struct("ring", "inside", "ends", "edges")).alias("rings")
+    ).where(F.exists("rings", lambda r: r["ring"] == 0))
+    return polygons.join(shapes.select("_shape", *payload), "_shape").groupBy("cx", "cy").agg(
+        F.collect_list(F.struct(*payload, "rings")).alias("_shapes"))
 
-    ``shapes`` needs ``polygons``; ``payload`` names the columns carried with
-    each shape. The arrays per cell stay small because each cell only lists
-    shapes overlapping it."""
-    box = bounding_box(F.col("polygons"))
-    step = F.lit(cell_deg)
-    with_box = shapes.withColumn("_box", box)
-    cells = with_box.select(
-        F.struct(*payload, "polygons", "_box").alias("s"),
-        F.explode(F.sequence(F.floor(F.col("_box.x0") / step).cast("long"),
-                             F.floor(F.col("_box.x1") / step).cast("long"))).alias("cx"),
-        F.sequence(F.floor(F.col("_box.y0") / step).cast("long"),
-                   F.floor(F.col("_box.y1") / step).cast("long")).alias("cys"),
-    ).select("s", "cx", F.explode("cys").alias("cy"))
-    return cells.groupBy("cx", "cy").agg(F.collect_list("s").alias("_shapes"))
+
+def _in_cell_part(ring: Column, x: Column, y: Column) -> Column:
+    """Whether a ring contains a point, by what the point's cell keeps of it."""
+    above = F.filter(ring["ends"], lambda end: end > y)
+    crossed = F.filter(ring["edges"], lambda e: ((e["yi"] > y) != (e["yj"] > y)) & (
+        x < (e["xj"] - e["xi"]) * (y - e["yi"]) / (e["yj"] - e["yi"]) + e["xi"]))
+    return (ring["inside"].cast("int") + F.size(above) + F.size(crossed)) % 2 == 1
 
 
 def locate_points(points: DataFrame, x: str, y: str, shapes: DataFrame, payload: list[str],
@@ -164,16 +206,16 @@ def locate_points(points: DataFrame, x: str, y: str, shapes: DataFrame, payload:
         "cx": F.when(placed, F.floor(F.col(x) / step).cast("long")).otherwise(spread),
         "cy": F.when(placed, F.floor(F.col(y) / step).cast("long")),
     })
-    vertices = F.aggregate(F.col("_shapes"), F.lit(0).cast("long"),
-                           lambda acc, s: acc + F.size(F.flatten(F.flatten(s["polygons"]))))
-    n_vertices = cells.select(F.sum(vertices)).first()[0] or 0
-    right = F.broadcast(cells) if n_vertices <= BROADCAST_MAX_VERTICES else cells
+    right = F.broadcast(cells) if stored_edges(cells) <= BROADCAST_MAX_EDGES else cells
     joined = pts.join(right, ["cx", "cy"], "left")
-    px, py = F.col(x), F.col(y)
-    hits = F.filter(
-        F.col("_shapes"),
-        lambda s: (px >= s["_box"]["x0"]) & (px <= s["_box"]["x1"]) & (py >= s["_box"]["y0"])
-        & (py <= s["_box"]["y1"]) & in_any_polygon(s["polygons"], px, py),
-    )
+    contains = lambda r: _in_cell_part(r, F.col(x), F.col(y))
+    hits = F.filter("_shapes", lambda s: F.exists(s["rings"], lambda r: (r["ring"] == 0) & contains(r)) & ~F.exists(
+        s["rings"], lambda r: (r["ring"] > 0) & contains(r)))
     best = F.array_min(F.transform(hits, lambda s: F.struct(*[s[p].alias(p) for p in payload])))
     return joined.withColumns({p: best[p] for p in payload}).drop("cx", "cy", "_shapes")
+
+
+def stored_edges(cells: DataFrame) -> int:
+    """How many edges the cells hold, each ring of a cell counting as one more."""
+    rings = lambda s: F.aggregate(s["rings"], F.lit(0).cast("long"), lambda n, r: n + 1 + F.size(r["edges"]))
+    return cells.select(F.sum(F.aggregate("_shapes", F.lit(0).cast("long"), lambda n, s: n + rings(s)))).first()[0] or 0

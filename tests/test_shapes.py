@@ -192,7 +192,59 @@ def test_advert_district_placement_matches_brute_force(spark, small):
 def test_shape_lookup_without_broadcast_matches(spark, small, monkeypatch):
     broadcast = {(r.latitude, r.longitude): r.postcode
                  for r in shape_jobs.postcode_polygon_assignment(spark, small).collect()}
-    monkeypatch.setattr(shapes, "BROADCAST_MAX_VERTICES", 0)
+    monkeypatch.setattr(shapes, "BROADCAST_MAX_EDGES", 0)
     shuffled = {(r.latitude, r.longitude): r.postcode
                 for r in shape_jobs.postcode_polygon_assignment(spark, small).collect()}
     assert shuffled == broadcast and any(v is not None for v in broadcast.values())
+
+
+def test_cells_agree_with_whole_polygons(spark):
+    """Stars with holes, on and off the grid lines, against a test of the whole shape."""
+    import math
+    import random
+
+    from pyspark.sql import functions as F
+
+    from rentscope.operators import shapes
+
+    draw = random.Random(5)
+
+    def star(x, y, size, n):
+        ring = [[x + size * draw.uniform(0.4, 1) * math.cos(2 * math.pi * k / n), y + size * draw.uniform(0.4, 1) * math.sin(2 * math.pi * k / n)]
+                for k in range(n)]
+        return [[round(a, 2), round(b, 2)] for a, b in ring] if draw.random() < 0.5 else ring
+
+    rows = []
+    for k in range(12):
+        x, y = 3.0 * (k % 4) - 5, 3.0 * (k // 4) - 4
+        outer, hole = star(x, y, 1.3, draw.choice([3, 9, 60])), star(x, y, 0.2, 7)
+        rows.append((k, [[outer + outer[:1], hole], [star(x + 1.4, y + 1.4, 0.1, 5)]]))
+    layer = spark.createDataFrame(rows, f"name int, polygons {shapes.MULTI_POLYGON}")
+    points = [(draw.uniform(-7, 7), draw.uniform(-6, 5)) for _ in range(3000)]
+    points += [(round(a, 1), round(b, 1)) for a, b in points] + [tuple(p) for _, ps in rows for p in ps[0][0]]
+    frame = spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "i int, x double, y double")
+    whole = frame.join(F.broadcast(layer), shapes.in_any_polygon(F.col("polygons"), F.col("x"), F.col("y"))).groupBy("i").agg(
+        F.min("name").alias("name"))
+    expected = {r.i: r.name for r in whole.collect()}
+    assert len(expected) > 500
+    for cell in (0.1, 0.37, 5.0):
+        got = shapes.locate_points(frame, "x", "y", layer, ["name"], cell).where("name IS NOT NULL").collect()
+        assert {r.i: r.name for r in got} == expected
+
+
+def test_stored_edges_do_not_grow_with_the_cells(spark):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from rentscope.operators import shapes
+
+    ring = [[math.cos(2 * math.pi * k / 20_000), math.sin(2 * math.pi * k / 20_000)] for k in range(20_000)]
+    layer = spark.createDataFrame([("disc", [[ring]])], f"name string, polygons {shapes.MULTI_POLYGON}")
+    stored = {}
+    for cell in (0.5, 0.02):
+        cells = shapes.shape_cells(layer, cell, ["name"])
+        edges = F.flatten(F.transform(F.flatten(F.transform("_shapes", lambda s: s["rings"])), lambda r: r["edges"]))
+        stored[cell] = cells.agg(F.count("*").alias("cells"), F.sum(F.size(edges)).alias("edges")).first()
+    assert stored[0.02].cells > 300 * stored[0.5].cells / 2
+    assert stored[0.02].edges < 1.1 * 20_000
