@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope.operators import cleaning
-from rentscope.sources.schemas import ROOM_ADVERTS
+from rentscope.sources.csv_records import read_csv_text
+from rentscope.sources.schemas import ROOM_ADVERTS, STAY_LISTING_COLUMNS
 from rentscope.sources.stage import write_stage
-from rentscope.sources.tables import read_csv_text, read_json_records
+from rentscope.sources.tables import read_json_records
 
 REPORT_COLUMNS = ("table_name", "column_name", "n_rows", "n_null", "n_distinct", "n_characters")
 
@@ -50,6 +51,6 @@ def load_exports(spark: SparkSession, adverts_json: str, listings_csv: str, fold
     header, every column text) into stage tables below ``folder``, replacing
     earlier copies, and report what arrived in each column."""
     adverts = cleaning.flatten_id(read_json_records(spark, adverts_json, ROOM_ADVERTS))
-    loaded = {"room_adverts": adverts, "stay_listings": read_csv_text(spark, listings_csv)}
+    loaded = {"room_adverts": adverts, "stay_listings": read_csv_text(spark, listings_csv, STAY_LISTING_COLUMNS)}
     reports = [column_report(write_stage(table, f"{folder}/{name}"), name) for name, table in loaded.items()]
     return reports[0].unionByName(reports[1]).select(*REPORT_COLUMNS)

@@ -3,8 +3,8 @@
 Each input is one Parquet dataset named ``<table>.parquet`` inside a source
 folder (any Hadoop-compatible URI). Reads use the declared schemas, so Spark
 prunes columns and pushes filters into the scan without an inference pass.
-The raw-format readers cover the original exports: line-delimited JSON
-adverts and a CSV listings export whose columns all stay text.
+``read_json_records`` reads the adverts export; ``rentscope.sources.csv_records``
+the listings export.
 """
 
 from __future__ import annotations
@@ -33,20 +33,3 @@ def read_json_records(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
-
-
-def read_csv_text(spark: SparkSession, path: str, columns=schemas.STAY_LISTING_COLUMNS) -> DataFrame:
-    """A CSV export with a header, every column read as text. Quoted fields may
-    hold commas and line breaks; padding inside values is kept."""
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from rentscope.operators import quality
 from rentscope.plans import adverts, topic
-from rentscope.sources import schemas, tables
+from rentscope.sources import csv_records, schemas, tables
 
 
 def test_identity_groups_equal_union_find(spark, odd):
@@ -108,7 +108,7 @@ def test_json_and_csv_round_trips(spark, scratch_dir, small):
     cpath = os.path.join(scratch_dir, "listings_csv")
     (listings.write.option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(cpath))
-    back = tables.read_csv_text(spark, cpath)
+    back = csv_records.read_csv_text(spark, cpath, schemas.STAY_LISTING_COLUMNS)
     got = {r.id: r.asDict() for r in back.collect()}
     assert got["1"]["name"] == 'Cosy "loft", canal' and got["1"]["zipcode"] == " 1052 WL "
     assert got["2"]["name"] == "Line\nbreak" and got["2"]["room_type"] is None
