@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rentscope.operators.nearby import sums_within
 from rentscope.plans import inputs
 from rentscope.plans.exports import load_exports
+from rentscope.sources.stage import read_stage
 
 
 def metres(a, b):
@@ -81,14 +82,13 @@ def test_exports_load_whole_and_are_reported(spark, scratch_dir):
     assert got["room_adverts", "city"] == (3, 3, 0, 0)
     assert got["stay_listings", "name"] == (2, 1, 1, 11)
     assert got["stay_listings", "host_id"] == (2, 1, 1, 3)
-    stored = spark.read.parquet(os.path.join(scratch_dir, "stage", "stay_listings"))
+    stored = read_stage(spark, os.path.join(scratch_dir, "stage", "stay_listings"))
     assert stored.where("name IS NOT NULL").first().name == 'a "b", c\r\nd'
 
 
 def test_later_runs_ask_the_service_only_for_failed_points(spark, medium):
     from rentscope.plans.geocoding import geocode_resolver_run
 
-    # Read before the second run replaces the stored cache.
     first = {(r.latitude, r.longitude): r for r in geocode_resolver_run(spark, medium).collect()}
     second = {(r.latitude, r.longitude): r for r in geocode_resolver_run(spark, medium).collect()}
     failed = {p for p, r in first.items() if r.asked and r.outcome == "failed"}
