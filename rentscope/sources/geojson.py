@@ -6,9 +6,8 @@ geometry's coordinates as JSON text, which ``rentscope.operators.shapes``
 parses per geometry type. A document that is not a valid FeatureCollection
 gives no features and is reported instead.
 
-A FeatureCollection is one JSON value, so one document is parsed by one
-task; very large layers are best stored as many documents (or one feature
-per line) so that parsing spreads over the cluster.
+A FeatureCollection is one JSON value, so here one document is parsed by one
+task. ``rentscope.sources.geojson_splits`` reads large files with many tasks.
 """
 
 from __future__ import annotations
@@ -34,7 +33,8 @@ COLLECTION = T.StructType([
 ])
 
 
-def _is_collection(body: F.Column) -> F.Column:
+def is_collection(body: F.Column) -> F.Column:
+    """True for exactly one JSON object that calls itself a FeatureCollection."""
     kind = F.from_json(body, "type string")["type"]
     return is_json_object(body) & F.coalesce(kind == "FeatureCollection", F.lit(False))
 
@@ -42,7 +42,7 @@ def _is_collection(body: F.Column) -> F.Column:
 def features_from_documents(docs: DataFrame) -> DataFrame:
     """One row per feature: doc_id, layer, feature_index, properties,
     geometry_type and coordinates (JSON text)."""
-    valid = docs.where(_is_collection(F.col("body")))
+    valid = docs.where(is_collection(F.col("body")))
     parsed = valid.select("doc_id", "layer", F.from_json("body", COLLECTION).alias("fc"))
     exploded = parsed.select("doc_id", "layer", F.posexplode("fc.features").alias("feature_index", "f"))
     return exploded.select(
@@ -58,7 +58,7 @@ def features_from_documents(docs: DataFrame) -> DataFrame:
 def feature_texts(docs: DataFrame) -> DataFrame:
     """One row per feature with its ``geometry`` and ``properties`` as the JSON
     text they have in the document: doc_id, layer, feature_index."""
-    texts = docs.where(_is_collection(F.col("body"))).select(
+    texts = docs.where(is_collection(F.col("body"))).select(
         "doc_id", "layer", F.from_json("body", "features array<struct<geometry: string, properties: string>>").alias("c"))
     return texts.select("doc_id", "layer", F.posexplode("c.features").alias("feature_index", "f")).select(
         "doc_id", "layer", "feature_index", "f.geometry", "f.properties")
@@ -83,7 +83,7 @@ def write_features(features: DataFrame, column: str, path: str) -> None:
 
 def unreadable_documents(docs: DataFrame) -> DataFrame:
     """Documents that are not a valid FeatureCollection."""
-    return docs.where(~_is_collection(F.col("body"))).select("doc_id", "layer")
+    return docs.where(~is_collection(F.col("body"))).select("doc_id", "layer")
 
 
 def read_geojson_files(spark: SparkSession, path: str, layer: str | None = None) -> DataFrame:
