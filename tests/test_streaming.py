@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import duckdb_rows, same_rows
 from rentscope.plans.reference import reference_sql
-from rentscope.sources.stage import ChangeTable
+from rentscope.sources.stage import ChangeTable, latest_per_key
 from rentscope.sources.topic import read_topic_files
 from rentscope.streaming import current, landing, windows
+from rentscope.streaming.last_values import income_sums, last_value_changes
+from rentscope.streaming.runner import finish, rocksdb_state, start
 
 
 def split_topic(source: str, folder: str, parts: int) -> list[str]:
@@ -228,3 +230,40 @@ def test_stream_goes_on_after_compaction(spark, medium, two_waves, scratch_dir):
     cols, rows = duckdb_rows(reference_sql("stream_latest_adverts"), medium)
     ok, message = same_rows(table.rows(spark), cols, rows)
     assert ok, message
+
+
+def test_live_comparison_goes_on_after_compaction(spark, medium, two_waves, scratch_dir):
+    topic_dir, second_wave = two_waves
+    short = spark.createDataFrame([], "zipcode string, avg_short_term_income double")
+    checkpoint, sums = os.path.join(scratch_dir, "ckpt"), income_sums(scratch_dir)
+
+    def follow():
+        current.maintain_comparison(spark, read_topic_files(spark, topic_dir, 1), short, scratch_dir, checkpoint)
+
+    follow()
+    before = sorted(map(tuple, sums.averages(spark).collect()))
+    sums.compact(spark)
+    assert sorted(map(tuple, sums.averages(spark).collect())) == before
+    second_wave()
+    follow()
+    records = current.comparison_records(spark.read.parquet(os.path.join(medium, "advert_topic.parquet")))
+    last = latest_per_key(records, ["advert_id"], [F.col("offset")], ["postalCode", "income"])
+    expected = last.where("postalCode IS NOT NULL AND income IS NOT NULL").groupBy("postalCode").agg(F.avg("income"))
+    assert dict(map(tuple, sums.averages(spark).collect())) == pytest.approx(dict(map(tuple, expected.collect())))
+
+
+def test_stale_records_and_deletions_change_sums_once(spark, scratch_dir):
+    """Made-up records: a price change, a move, a deletion, and one that comes too late."""
+    schema = "advert_id string, offset long, postalCode string, income double"
+    waves = [[("a", 1, "1011AA", 100.0), ("b", 2, "1011AA", 300.0), ("c", 3, None, 50.0)],
+             [("a", 5, "1011AA", 200.0), ("a", 4, "1011AB", 900.0), ("b", 6, "1012BB", 300.0), ("c", 7, None, None)],
+             [("a", 2, "1011AB", 700.0), ("b", 8, None, None)]]
+    expected = [{"1011AA": 200.0}, {"1011AA": 200.0, "1012BB": 300.0}, {"1011AA": 200.0}]
+    folder, sums = os.path.join(scratch_dir, "records"), income_sums(scratch_dir)
+    for rows, averages in zip(waves, expected, strict=True):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(folder)
+        changes = last_value_changes(spark.readStream.schema(schema).parquet(folder))
+        with rocksdb_state(spark):
+            query = start(changes.writeStream.outputMode("update").foreachBatch(sums.add), os.path.join(scratch_dir, "ckpt"))
+        finish(query)
+        assert dict(map(tuple, sums.averages(spark).collect())) == averages
