@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentscope.functions.postcodes import normalize_postcode
 from rentscope.functions.replies import FAILED, FOUND, reply_outcome, reply_postcode
+from rentscope.operators.calls import Caller, CallLimits
 from rentscope.sources.stage import append_stage, record, table_exists
 
 POINT = ("latitude", "longitude")
@@ -81,16 +83,16 @@ def resolve_points(
     points: DataFrame,
     resolver: Callable[[str, str], str | None],
     replies_path: str,
-    partitions: int = 8,
+    limits: CallLimits = CallLimits(),
 ) -> DataFrame:
     """Look up points through ``resolver`` (latitude text, longitude text ->
     postcode or None), add the answers to the replies at ``replies_path`` and return
     the cache entries of all of them.
 
-    Only distinct points without a usable cache entry are sent. The number of
-    partitions bounds how many calls run at once; an exception counts as a
-    failure, so the point is asked again on a later run. Task retries may
-    repeat a call, which is harmless for a read-only lookup service.
+    Only distinct points without a usable cache entry are sent, as ``limits`` allows.
+    An exception counts as a failure, so the point is asked again on a later run, as are
+    points left when a task gave up. Task retries may repeat a call, which is harmless
+    for a read-only lookup service; keep speculative execution off to hold the rate.
     """
     spark = points.sparkSession
     todo = points.select(*POINT).distinct()
@@ -98,18 +100,15 @@ def resolve_points(
         todo = points_needing_call(todo, cache_from_replies(spark.read.parquet(replies_path))).select(*POINT)
 
     def call(batches):
+        caller = Caller(resolver, limits, TaskContext.get().partitionId())
         for pdf in batches:
             out = []
-            now = pd.Timestamp.now(tz="UTC")
-            for lat, lon in zip(pdf["latitude"], pdf["longitude"]):
-                try:
-                    pc = resolver(lat, lon)
-                    outcome = FOUND if pc else "not_found"
-                except Exception:
-                    pc, outcome = None, FAILED
-                out.append((lat, lon, pc, outcome, now, None))
-            yield pd.DataFrame(out, columns=list(REPLY_COLUMNS)).astype({"request_id": "Int64"})
-
-    answers = todo.repartition(partitions, *POINT).mapInPandas(call, RESOLVED)
+            for point, pc, error in caller.call_all(zip(pdf["latitude"], pdf["longitude"])):
+                outcome = FAILED if error else FOUND if pc else "not_found"
+                out.append((*point, pc, outcome, pd.Timestamp.now(tz="UTC"), None))
+            yield pd.DataFrame(out, columns=list(REPLY_COLUMNS)).astype(
+                {"request_id": "Int64", "requested_at": "datetime64[us, UTC]"})
+
+    answers = todo.repartition(limits.tasks, *POINT).mapInPandas(call, RESOLVED)
     append_stage(answers, replies_path)
     return cache_from_replies(spark.read.parquet(replies_path))
