@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,39 +11,48 @@ from pyspark.sql import types as T
 
 from rentscope.functions.amounts import plain_number
 from rentscope.operators import cleaning, quality
-from rentscope.operators.markets import LONG_AVG, SHORT_AVG
+from rentscope.operators.income import average_income, with_long_term_income, with_short_term_income
+from rentscope.operators.markets import KEY, LONG_AVG, SHORT_AVG, join_markets
 from rentscope.plans import inputs
-from rentscope.plans.markets import comparison_rows
+from rentscope.sources.workspace import table_location
 
 
 def check_stage_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the data checks on the raw inputs and on the rows of the ingest,
     cleaning and comparison jobs, one row per rule with its violation count
-    and whether it passes. All rules of one table run in one aggregation."""
+    and whether it passes.
+
+    Builds the cleaned tables and the comparison anew, each from the one before, and
+    checks their rows while they are written."""
+    def build(table_name: str, df: DataFrame, rules: list[quality.Rule]) -> tuple[DataFrame, DataFrame]:
+        return quality.write_checked(table_name, df, rules, table_location(spark, source_dir, f"checked/{table_name}"))
+
     raw_adverts = inputs.adverts(spark, source_dir)
-    raw_listings = inputs.listings(spark, source_dir)
-    # The rows the ingest, cleaning and comparison jobs produce, computed here
-    # without rewriting their stored tables (readers of those stay valid).
     ingested = cleaning.flatten_id(raw_adverts)
-    long_clean = inputs.long_term_clean(spark, source_dir)
-    short_clean = inputs.short_term_clean(spark, source_dir)
-    compared = comparison_rows(spark, source_dir)
     bedrooms = F.col("bedrooms")
-    reports = [
-        quality.run_rules("room_adverts", raw_adverts, [quality.non_empty()]),
-        quality.run_rules("stay_listings", raw_listings, [quality.non_empty()]),
-        quality.run_rules("ingest_room_adverts", ingested,
-                          [quality.has_type(ingested, "_id", T.StringType())]),
-        quality.run_rules("clean_long_term_adverts", long_clean,
-                          [quality.not_null(c) for c in ("rent", "additionalCostsRaw", "registrationCost")]),
-        quality.run_rules("clean_short_term_listings", short_clean, [
+    cleaned = [
+        ("clean_long_term_adverts", inputs.long_term_clean(spark, source_dir),
+         [quality.not_null(c) for c in ("rent", "additionalCostsRaw", "registrationCost")]),
+        ("clean_short_term_listings", inputs.short_term_clean(spark, source_dir), [
             quality.max_length("zipcode", 6),
             quality.forbid("private_one_bedroom", "bedrooms",
                            cleaning.room_anomaly(F.col("room_type"), bedrooms, cleaning.PRIVATE_ROOM)),
             quality.forbid("shared_one_bedroom", "bedrooms",
                            cleaning.room_anomaly(F.col("room_type"), bedrooms, cleaning.SHARED_ROOM)),
         ]),
-        quality.run_rules("compare_markets", compared, [quality.not_null(LONG_AVG), quality.not_null(SHORT_AVG)]),
+    ]
+    with ThreadPoolExecutor(len(cleaned)) as pool:  # independent jobs, side by side
+        (long_clean, long_report), (short_clean, short_report) = pool.map(lambda table: build(*table), cleaned)
+    compared = join_markets(average_income(with_long_term_income(long_clean), KEY, LONG_AVG),
+                            average_income(with_short_term_income(short_clean), "zipcode", SHORT_AVG))
+    reports = [
+        quality.run_rules("room_adverts", raw_adverts, [quality.non_empty()]),
+        quality.run_rules("stay_listings", inputs.listings(spark, source_dir), [quality.non_empty()]),
+        quality.run_rules("ingest_room_adverts", ingested,
+                          [quality.has_type(ingested, "_id", T.StringType())]),
+        long_report,
+        short_report,
+        build("compare_markets", compared, [quality.not_null(LONG_AVG), quality.not_null(SHORT_AVG)])[1],
     ]
     return reduce(DataFrame.unionByName, reports)
 

@@ -145,3 +145,17 @@ def test_pattern_rule(spark):
     df = spark.createDataFrame([("€ 500",), ("NA",), (None,), ("14 m2",)], "x string")
     row = quality.run_rules("t", df, [quality.matches("x", "[0-9]")]).first()
     assert (row.rule, row.violations, row.passed) == ("matches", 1, False)
+
+
+def test_checks_while_writing_equal_checks_afterwards(spark, small, odd, scratch_dir):
+    for folder in (small, odd):
+        listings = spark.read.parquet(os.path.join(folder, "stay_listings.parquet"))
+        spread = listings.repartition(7, "host_id")  # a shuffle below the write
+        for name, df in {"all": spread, "none": spread.where("id = 'absent'"), "empty": listings.limit(0)}.items():
+            rules = [quality.non_empty(), quality.not_null("zipcode"), quality.max_length("zipcode", 4),
+                     quality.matches("price", "^[0-9]"), quality.has_type(df, "id", T.LongType()),
+                     quality.forbid("shared", "room_type", F.col("room_type") == "Shared room")]
+            path = os.path.join(scratch_dir, os.path.basename(folder), name)
+            written, report = quality.write_checked("t", df, rules, path)
+            assert report.collect() == quality.run_rules("t", df, rules).collect()
+            assert written.count() == df.count()
