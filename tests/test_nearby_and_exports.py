@@ -44,6 +44,25 @@ def test_sums_within_equal_brute_force_anywhere_on_the_globe(spark):
     assert got == want and len(want) > 40
 
 
+def test_sums_within_many_positions_at_the_edge_without_a_broadcast(spark):
+    # Hundreds of positions in one small cube, which the circle's edge cuts. Spark knows the
+    # size of a range, so it would broadcast the points if the join let it.
+    points = spark.range(40).select((52.37 + F.col("id") * 1e-5).alias("lat"), F.lit(4.9).alias("lon"))
+    facts = spark.range(500).select(
+        (52.3745 + F.col("id") % 25 * 1e-5).alias("lat"), (4.9 + F.floor(F.col("id") / 25) * 1e-5).alias("lon"),
+        (F.col("id") % 7).cast("double").alias("value"))
+    near = sums_within(points, facts, 500.0)
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    got = {(r.lat, r.lon): (r.n, r.total) for r in near.collect()}
+    want = {}
+    places = facts.collect()
+    for p in points.collect():
+        inside = [f.value for f in places if metres((p.lat, p.lon), (f.lat, f.lon)) <= 500]
+        if inside:
+            want[p.lat, p.lon] = (len(inside), sum(inside))
+    assert got == want and len({n for n, _ in want.values()}) > 10
+
+
 def test_map_layer_is_valid_geojson_with_every_feature(spark, small):
     from rentscope.plans.shapes import market_map_layer, read_geojson_features
     from rentscope.sources.workspace import table_location
