@@ -29,6 +29,7 @@ STATISTICS = (
 )
 SYMBOLS = "#*$%&|<>"
 MARKS = "!?"
+MEASURED_BYTES = 1 << 19
 #: What rules may test, as (name, numerator, denominator, factor).
 RATIOS = (
     ("word_length", "word_chars", "n_words", 1),
@@ -67,7 +68,18 @@ def _repeat_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def measure(column: pa.Array) -> pa.Array:
-    """The statistics of each text, as structs; NULL counts as empty."""
+    """The statistics of each text, as structs; NULL counts as empty. Measures texts
+    of about ``MEASURED_BYTES`` at a time, as the word arrays are many times as large."""
+    _, offsets = words.buffers(column)
+    found, low = [], 0
+    while low < len(column) or not found:
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + MEASURED_BYTES, "right")) - 1)
+        found.append(_measure(column.slice(low, high - low)))
+        low = high
+    return pa.concat_arrays(found)
+
+
+def _measure(column: pa.Array) -> pa.Array:
     data, offsets = words.buffers(column)
     hashes, first = words.split(data, offsets)
     counts = np.diff(first)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,20 @@ def test_repeats_do_not_cross_texts():
     assert quality_rules.measure(column).field("n_repeat_words").to_pylist() == [0, 0, 6]
 
 
+def test_statistics_of_many_texts_take_little_memory():
+    line = "some words of a text, %d of them"
+    texts = [None, "", *["\n".join(line % (i * j % 97) for j in range(90)) for i in range(3000)], None]
+    column = pa.array(texts)
+    tracemalloc.start()
+    found = quality_rules.measure(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * column.nbytes
+    for i in (0, 1, 2, 500, 3001, 3002):
+        assert found[i] == quality_rules.measure(column.slice(i, 1))[0]
+    assert len(found) == len(texts) and len(quality_rules.measure(column.slice(0, 0))) == 0
+
+
 def test_rules_learn_a_threshold():
     rng = np.random.default_rng(0)
     values = {"symbols": rng.uniform(0, 100, 900), "length": rng.uniform(0, 10, 900)}
